@@ -476,3 +476,207 @@ FROM sev GROUP BY ROLLUP (police_district_name, city, severity)
 )
 
 LATEST_TEN_VERSIONS = "SELECT * FROM analysis_versions ORDER BY version_id DESC LIMIT 10"
+
+_KEPT_RAW = f"""
+tok AS ({TOKENISED_REPORTS}),
+kept_raw AS (
+  SELECT * REPLACE (CAST(incident_id AS BIGINT) AS incident_id) FROM tok
+  QUALIFY row_number() OVER (PARTITION BY CAST(incident_id AS BIGINT) ORDER BY source_file, source_line) = 1
+)
+"""
+
+_TOKEN_HITS = " + ".join(f"(CASE WHEN {c} IN ({_TOKENS}) THEN 1 ELSE 0 END)" for c in RECORD_COLUMNS)
+_BAD_TS = " + ".join(f"(CASE WHEN {c} IS NOT NULL AND ({_ts(c)}) IS NULL THEN 1 ELSE 0 END)" for c in (
+    "dispatch_date_time", "start_date_time", "end_date_time"))
+_BAD_XY = " + ".join(f"(CASE WHEN {c} IS NOT NULL AND ({_num(c)}) IS NULL THEN 1 ELSE 0 END)" for c in (
+    "latitude", "longitude"))
+
+CLEANING_AUDIT = _with(
+    f"""
+SELECT rule, affected FROM (
+  SELECT
+    (SELECT sum({_TOKEN_HITS}) FROM incident_reports)::BIGINT AS na_token,
+    (SELECT sum({_BAD_TS}) FROM tok)::BIGINT AS bad_timestamp,
+    (SELECT sum({_BAD_XY}) FROM tok)::BIGINT AS bad_coordinate,
+    (SELECT count(*) FROM typed WHERE lat0 = 0 AND lon0 = 0)::BIGINT AS zero_pair,
+    (SELECT count(*) FROM tok WHERE city IS NULL)::BIGINT AS city_default,
+    (SELECT count(*) FROM tok WHERE state IS NULL)::BIGINT AS state_default,
+    ((SELECT count(*) FROM tok) - (SELECT count(*) FROM clean))::BIGINT AS duplicate_removed,
+    (SELECT count(*) FROM kept
+     WHERE coalesce(city, 'UNKNOWN') <> {_title(_strip("coalesce(city, 'UNKNOWN')"))})::BIGINT AS city_changed,
+    (SELECT count(*) FROM clean WHERE NOT date_valid)::BIGINT AS date_invalid
+) UNPIVOT (affected FOR rule IN (na_token, bad_timestamp, bad_coordinate, zero_pair, city_default,
+                                 state_default, duplicate_removed, city_changed, date_invalid))
+"""
+)
+
+QUARANTINED_RECORDS = f"""
+WITH tok AS ({TOKENISED_REPORTS}),
+chk AS (
+  SELECT t.source_file, t.source_line, t.incident_id,
+         list_filter([
+           CASE WHEN t.incident_id IS NULL THEN 'missing_id' END,
+           CASE WHEN ({_ts('t.start_date_time')}) IS NULL THEN 'bad_start' END,
+           CASE WHEN (t.latitude IS NOT NULL AND NOT regexp_full_match(t.latitude, '{_NUMBER}'))
+                  OR (t.longitude IS NOT NULL AND NOT regexp_full_match(t.longitude, '{_NUMBER}'))
+                THEN 'bad_coordinates' END,
+           CASE WHEN t.offence_code IS NOT NULL
+                 AND NOT EXISTS (SELECT 1 FROM offence_codes o WHERE o.offence_code = t.offence_code)
+                THEN 'unknown_offence' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM tok t
+)
+SELECT * FROM chk WHERE len(reasons) > 0
+"""
+
+DUPLICATE_INCIDENTS = f"""
+WITH tok AS ({TOKENISED_REPORTS}),
+typed AS (SELECT * REPLACE (CAST(incident_id AS BIGINT) AS incident_id) FROM tok),
+firsts AS (
+  SELECT incident_id, source_file AS first_file, source_line AS first_line FROM typed
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY source_file, source_line) = 1
+)
+SELECT t.incident_id, count(*) AS records,
+       count(DISTINCT ({", ".join("t." + c for c in RECORD_COLUMNS if c != "incident_id")})) AS distinct_versions,
+       any_value(f.first_file) AS first_file, any_value(f.first_line) AS first_line
+FROM typed t JOIN firsts f ON t.incident_id IS NOT DISTINCT FROM f.incident_id
+GROUP BY t.incident_id HAVING count(*) > 1
+"""
+
+_COMPARED = RECORD_COLUMNS[1:]
+
+CORRECTION_FIELD_DIFFS = f"""
+WITH tok AS ({TOKENISED_REPORTS}),
+typed AS (SELECT * REPLACE (CAST(incident_id AS BIGINT) AS incident_id) FROM tok WHERE incident_id IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY source_file, source_line) AS rn FROM typed),
+pairs AS (
+  SELECT l.incident_id, c.column_name, c.later_value, c.kept_value
+  FROM ranked l JOIN ranked k ON l.incident_id = k.incident_id AND k.rn = 1 AND l.rn > 1,
+  LATERAL (VALUES {", ".join(f"('{c}', l.{c}, k.{c})" for c in _COMPARED)}) AS c(column_name, later_value, kept_value)
+)
+SELECT incident_id, column_name, count(*) AS differing_records, any_value(kept_value) AS kept_value
+FROM pairs WHERE later_value IS DISTINCT FROM kept_value
+GROUP BY incident_id, column_name
+"""
+
+CITY_SPELLINGS = f"""
+WITH tok AS ({TOKENISED_REPORTS})
+SELECT city AS raw_city, {_title(_strip("coalesce(city, 'UNKNOWN')"))} AS clean_city, count(*) AS records
+FROM tok GROUP BY city
+"""
+
+COORDINATE_QUALITY_BY_DISTRICT = f"""
+WITH {_KEPT_RAW}
+SELECT police_district_name,
+       CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing'
+            WHEN NOT regexp_full_match(latitude, '{_NUMBER}') OR NOT regexp_full_match(longitude, '{_NUMBER}')
+              THEN 'unparseable'
+            WHEN {_num('latitude')} = 0 AND {_num('longitude')} = 0 THEN 'zero_pair'
+            WHEN abs({_num('latitude')}) > 90 OR abs({_num('longitude')}) > 180 THEN 'out_of_range'
+            ELSE 'usable' END AS quality,
+       count(*) AS records
+FROM kept_raw GROUP BY ALL
+"""
+
+FILE_LOAD_SUMMARY = f"""
+WITH {_KEPT_RAW}
+SELECT t.source_file, count(*) AS records,
+       coalesce(any_value(k.kept), 0)::BIGINT AS kept,
+       (count(*) - coalesce(any_value(k.kept), 0))::BIGINT AS dropped,
+       count(*) FILTER (WHERE t.incident_id IS NULL) AS missing_id,
+       min(t.source_line) AS first_line, max(t.source_line) AS last_line
+FROM tok t LEFT JOIN (SELECT source_file, count(*) AS kept FROM kept_raw GROUP BY source_file) k
+  ON k.source_file = t.source_file
+GROUP BY t.source_file
+"""
+
+_STORED_COLUMNS = (
+    "incident_id, offence_code, cr_number, dispatch_date_time, start_date_time, end_date_time, crime_name1, "
+    "crime_name2, crime_name3, police_district_name, block_address, city, state, zip_code, latitude, longitude, "
+    r"CASE WHEN regexp_full_match(victims, '\s*[+-]?\d+\s*') THEN TRY_CAST(trim(victims) AS INTEGER) END "
+    "AS victims, date_valid"
+)
+
+STORED_INCIDENTS = _with(f"SELECT {_STORED_COLUMNS} FROM clean")
+
+STORED_SEVERITIES = _with("SELECT incident_id, crime_name1, severity FROM sev", SEVERITY_CTE)
+
+SELECTED_MONTHS = _with(
+    "SELECT *, strftime(start_date_time, '%Y-%m') AS start_month FROM clean "
+    "WHERE strftime(start_date_time, '%Y-%m') IN ('2019-03', '2023-12')"
+)
+
+BUCKET_JOIN = _with(
+    "SELECT incident_id, offence_code, crime_name1, latitude, longitude, city, state FROM clean "
+    "WHERE incident_id IS NOT NULL"
+)
+
+SEVERE_HOTSPOTS = _with(
+    """
+SELECT row_number() OVER (ORDER BY severe_incidents DESC, lat_cell, lon_cell)::INTEGER AS rank,
+       lat_cell, lon_cell, severe_incidents
+FROM (SELECT floor(latitude * 100)::BIGINT AS lat_cell, floor(longitude * 100)::BIGINT AS lon_cell,
+             count(*) AS severe_incidents
+      FROM sev WHERE incident_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+        AND severity = 'SEVERE'
+      GROUP BY ALL ORDER BY severe_incidents DESC, lat_cell, lon_cell LIMIT 10)
+""",
+    SEVERITY_CTE,
+)
+
+ROW_KEYED_INCIDENTS = _with(
+    """
+SELECT concat_ws('|',
+         CASE WHEN incident_id IS NULL THEN '~' ELSE substr(md5(CAST(incident_id AS VARCHAR)), 1, 1) END,
+         coalesce(city, '~'),
+         coalesce(strftime(start_date_time, '%Y%m%d%H%M%S'), '~'),
+         coalesce(lpad(CAST(incident_id AS VARCHAR), 19, '0'), '~')) AS row_key,
+       *
+FROM clean
+"""
+)
+
+HARLOW_CREEK_DAILY_Q1_2024 = _with(
+    """
+SELECT start_date_time::DATE AS day, count(*) AS incidents FROM clean
+WHERE incident_id IS NOT NULL AND city = 'Harlow Creek'
+  AND start_date_time >= TIMESTAMP '2024-01-01 00:00:00' AND start_date_time < TIMESTAMP '2024-04-01 00:00:00'
+GROUP BY ALL
+"""
+)
+
+
+def column_profile_sql(columns: list[tuple[str, str]]) -> str:
+    """Profile of the stored incident table: one UNION ALL branch per (column, type)."""
+    branches = [
+        f"SELECT '{name}' AS column_name, {i + 1} AS position, '{dtype}' AS data_type, "
+        f"(SELECT min(meaning) FROM column_notes WHERE table_name = 'crime_incidents' AND column_name = '{name}') "
+        f"AS meaning, count(*) FILTER (WHERE {name} IS NULL) AS null_count, count(DISTINCT {name}) AS distinct_count, "
+        "count(*) AS rows FROM stored"
+        for i, (name, dtype) in enumerate(columns)
+    ]
+    return _with(" UNION ALL ".join(branches), f"stored AS (SELECT {_STORED_COLUMNS} FROM clean)")
+
+
+STORED_COLUMN_PROFILE = column_profile_sql(
+    [
+        ("incident_id", "bigint"),
+        ("offence_code", "string"),
+        ("cr_number", "string"),
+        ("dispatch_date_time", "timestamp_ntz"),
+        ("start_date_time", "timestamp_ntz"),
+        ("end_date_time", "timestamp_ntz"),
+        ("crime_name1", "string"),
+        ("crime_name2", "string"),
+        ("crime_name3", "string"),
+        ("police_district_name", "string"),
+        ("block_address", "string"),
+        ("city", "string"),
+        ("state", "string"),
+        ("zip_code", "string"),
+        ("latitude", "double"),
+        ("longitude", "double"),
+        ("victims", "int"),
+        ("date_valid", "boolean"),
+    ]
+)

@@ -680,3 +680,75 @@ STORED_COLUMN_PROFILE = column_profile_sql(
         ("date_valid", "boolean"),
     ]
 )
+
+_EXPORT_COLUMNS = RECORD_COLUMNS[: RECORD_COLUMNS.index("victims") + 1]
+_UPDATE_ORDER = "received_at, batch_id, batch_line"
+
+UPDATE_ROWS_CTE = f"""
+utok AS (SELECT {_UPDATE_ORDER}, {", ".join(f"{_na(c)} AS {c}" for c in _EXPORT_COLUMNS)} FROM incident_updates),
+urows AS (
+  SELECT {_UPDATE_ORDER}, CAST(incident_id AS BIGINT) AS incident_id, offence_code, cr_number,
+         {_ts('dispatch_date_time')} AS dispatch_date_time,
+         {_ts('start_date_time')} AS start_date_time,
+         {_ts('end_date_time')} AS end_date_time,
+         crime_name1, crime_name2, crime_name3, police_district_name, block_address,
+         {_title(_strip("coalesce(city, 'UNKNOWN')"))} AS city,
+         coalesce(state, 'MD') AS state, zip_code,
+         CASE WHEN {_num('latitude')} = 0 AND {_num('longitude')} = 0 THEN NULL ELSE {_num('latitude')} END
+           AS latitude,
+         CASE WHEN {_num('latitude')} = 0 AND {_num('longitude')} = 0 THEN NULL ELSE {_num('longitude')} END
+           AS longitude,
+         victims, CAST(NULL AS VARCHAR) AS agency, CAST(NULL AS VARCHAR) AS place,
+         CAST(NULL AS VARCHAR) AS beat, CAST(NULL AS VARCHAR) AS notes,
+         coalesce({_ts('end_date_time')} >= {_ts('start_date_time')}, false) AS date_valid
+  FROM utok
+)
+"""
+
+_CLEAN_LIST = ", ".join(RECORD_COLUMNS + ("date_valid",))
+
+INCIDENTS_AFTER_UPDATES = _with(
+    f"""
+SELECT * FROM clean
+UNION ALL
+SELECT {_CLEAN_LIST} FROM ufirst u
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.incident_id IS NOT DISTINCT FROM u.incident_id)
+""",
+    UPDATE_ROWS_CTE,
+    f"""ufirst AS (SELECT * FROM urows
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) = 1)""",
+)
+
+UPDATE_BATCH_SUMMARY = _with(
+    f"""
+SELECT batch_id, received_at, count(*) AS rows,
+       count(*) FILTER (WHERE outcome = 'missing_id') AS missing_id,
+       count(*) FILTER (WHERE outcome = 'stored') AS stored,
+       count(*) FILTER (WHERE outcome = 'earlier') AS earlier,
+       count(*) FILTER (WHERE outcome = 'added') AS added
+FROM (
+  SELECT batch_id, received_at,
+         CASE WHEN incident_id IS NULL THEN 'missing_id'
+              WHEN incident_id IN (SELECT incident_id FROM clean WHERE incident_id IS NOT NULL) THEN 'stored'
+              WHEN row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) > 1 THEN 'earlier'
+              ELSE 'added' END AS outcome
+  FROM (SELECT {_UPDATE_ORDER}, CAST(incident_id AS BIGINT) AS incident_id FROM utok))
+GROUP BY batch_id, received_at
+""",
+    UPDATE_ROWS_CTE,
+)
+
+LATE_ARRIVALS = f"""
+WITH utok AS (SELECT {_UPDATE_ORDER}, {", ".join(f"{_na(c)} AS {c}" for c in _EXPORT_COLUMNS)} FROM incident_updates),
+l AS (SELECT batch_id, received_at,
+             date_diff('second', {_ts('start_date_time')}, received_at) / 86400.0 AS lag FROM utok)
+SELECT batch_id, received_at, count(*) AS rows, count(lag) AS with_start,
+       count(*) FILTER (WHERE lag > 30) AS late_30d, count(*) FILTER (WHERE lag > 365) AS late_365d,
+       max(lag) AS max_lag_days
+FROM l GROUP BY batch_id, received_at
+"""
+
+REFRESHED_MONTHS = (
+    f"WITH {UPDATE_ROWS_CTE} SELECT batch_id, received_at, strftime(start_date_time, '%Y-%m') AS start_month, "
+    "count(*) AS rows FROM urows GROUP BY ALL"
+)

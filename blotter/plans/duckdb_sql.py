@@ -752,3 +752,41 @@ REFRESHED_MONTHS = (
     f"WITH {UPDATE_ROWS_CTE} SELECT batch_id, received_at, strftime(start_date_time, '%Y-%m') AS start_month, "
     "count(*) AS rows FROM urows GROUP BY ALL"
 )
+
+HOURLY_COUNTS_AFTER_UPDATES = _with(
+    f"""
+SELECT police_district_name, hour_start, count(*) AS incidents FROM (
+  SELECT police_district_name, date_trunc('hour', start_date_time) AS hour_start FROM urows
+  WHERE incident_id IS NOT NULL AND start_date_time IS NOT NULL
+    AND date_diff('second', date_trunc('hour', start_date_time), received_at) <= 7 * 86400
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) = 1)
+GROUP BY ALL
+""",
+    UPDATE_ROWS_CTE,
+)
+
+SEVERE_FIRST_ARRIVALS = _with(
+    f"""
+SELECT incident_id, batch_id, received_at, crime_name1, city, start_date_time FROM (
+  SELECT * FROM urows WHERE incident_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) = 1) f
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.incident_id = f.incident_id)
+  AND {_severity('f.crime_name1')} = 'SEVERE'
+""",
+    UPDATE_ROWS_CTE,
+)
+
+WRITTEN_CLEAN_CSV = _with(
+    """
+SELECT CAST(incident_id AS VARCHAR) AS incident_id, offence_code, cr_number,
+       strftime(dispatch_date_time, '%Y-%m-%d %H:%M:%S') AS dispatch_date_time,
+       strftime(start_date_time, '%Y-%m-%d %H:%M:%S') AS start_date_time,
+       strftime(end_date_time, '%Y-%m-%d %H:%M:%S') AS end_date_time,
+       crime_name1, crime_name2, crime_name3, police_district_name, block_address,
+       nullif(city, '') AS city, nullif(state, '') AS state, zip_code,
+       CAST(latitude AS VARCHAR) AS latitude, CAST(longitude AS VARCHAR) AS longitude,
+       nullif(victims, '') AS victims, agency, place, beat, notes,
+       CASE WHEN date_valid THEN 'True' ELSE 'False' END AS date_valid
+FROM clean
+"""
+)

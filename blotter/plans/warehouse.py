@@ -81,9 +81,14 @@ def partitioned_incident_table(
 
 
 def bucketed_incident_tables(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """Store offence and location parts bucketed by incident_id and join them back without an exchange."""
+    """Store offence and location parts bucketed by incident_id and join them back without an exchange.
+
+    The join is a sort-merge join over the matching buckets (hinted, so that
+    a small side is not broadcast instead): each task joins one bucket of
+    each table and no row moves between tasks.
+    """
     offences, locations = _bucketed_parts(spark, data_dir, buckets)
-    return offences.join(locations, "incident_id", "inner").select(
+    return offences.hint("merge").join(locations, "incident_id", "inner").select(
         "incident_id", "offence_code", "crime_name1", "latitude", "longitude", "city", "state"
     )
 
@@ -108,7 +113,7 @@ SEVERE_HOTSPOTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY severe_incidents DESC, lat_cell, lon_cell) AS INT) AS rank,
        lat_cell, lon_cell, severe_incidents
 FROM (
-  SELECT floor(l.latitude * 100) AS lat_cell, floor(l.longitude * 100) AS lon_cell,
+  SELECT /*+ MERGE(o, l) */ floor(l.latitude * 100) AS lat_cell, floor(l.longitude * 100) AS lon_cell,
          count(*) AS severe_incidents
   FROM {DATABASE}.{OFFENCE_TABLE} o
   JOIN {DATABASE}.{LOCATION_TABLE} l ON o.incident_id = l.incident_id

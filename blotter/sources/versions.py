@@ -86,8 +86,14 @@ def publish(
     created_at: datetime,
     version: int | None = None,
 ) -> int:
-    """Store ``result`` under a new (or the given) version of ``name`` and log it; returns the version."""
+    """Store ``result`` under a new (or the given) version of ``name`` and log it; returns the version.
+
+    Passing ``version`` retries a publication whose rows may have been written
+    but not logged; a logged version is final and cannot be published again.
+    """
     create_result_table(spark, database, name, result)
+    if version is not None and spark.table(log_table(database)).where(F.col("version_id") == version).count():
+        raise ValueError(f"version {version} is already logged and cannot be replaced")
     version = version or next_version(spark, database)
     view = f"_publish_{_check_name(name)}_{int(version)}"
     result.createOrReplaceTempView(view)

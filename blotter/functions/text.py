@@ -35,8 +35,11 @@ NA_TOKENS = (
 # separators U+001C..U+001F, which Python's str.strip also removes.
 _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
-# Zero-width split point after every character that is not a cased letter.
-_AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
+# A character that is not a cased letter, and the zero-width point after one.
+_UNCASED = r"[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_AFTER_UNCASED = f"(?<={_UNCASED})"
+# Marks word starts for initcap; text already holding it takes the slower path.
+_WORD_MARK = "\u0001"
 
 
 def null_tokens(col: Column | str, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
@@ -57,12 +60,22 @@ def title_case(col: Column | str) -> Column:
     Every cased letter that starts the text or follows an uncased character
     is upper-cased and every other cased letter lower-cased, so "o'neil"
     gives "O'Neil" and "1st ave" gives "1St Ave". ``initcap`` alone only
-    starts words after spaces, so the text is cut after each uncased
-    character and ``initcap`` is applied to every piece.
+    starts words after spaces, so a mark and a space are inserted after each
+    uncased character, ``initcap`` is applied, and the inserted pairs are
+    removed again. All steps are code-generated expressions.
     """
     c = F.col(col) if isinstance(col, str) else col
+    inserted = _WORD_MARK + " "
+    marked = F.regexp_replace(c, f"({_UNCASED})", "$1" + inserted)
+    via_marks = F.replace(F.initcap(marked), F.lit(inserted), F.lit(""))
+    # Text holding the mark itself is cut into pieces instead (slower, same rule).
     pieces = F.split(c, _AFTER_UNCASED)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    piecewise = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return (
+        F.when(c.rlike("^[A-Za-z ]*$"), F.initcap(c))
+        .when(c.contains(_WORD_MARK), piecewise)
+        .otherwise(via_marks)
+    )
 
 
 def snake_case(name: str) -> str:

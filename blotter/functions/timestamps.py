@@ -25,25 +25,26 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _int_group(c: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(c, pattern, group).cast("int")
+def _digits(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).cast("int")
 
 
 def parse_raw_timestamp(col: Column | str) -> Column:
     """Parse ``MM/dd/yyyy hh:mm:ss a`` text to ``timestamp_ntz``; otherwise null.
 
-    12 AM is hour 0 and 12 PM hour 12.
+    12 AM is hour 0 and 12 PM hour 12. The layout is fixed-width, so once the
+    pattern matches, each part is read at its fixed position.
     """
     c = _col(col)
-    hour12 = _int_group(c, RAW_PATTERN, 4) % 12
-    is_pm = F.regexp_extract(c, RAW_PATTERN, 7) == "PM"
+    hour12 = _digits(c, 12, 2) % 12
+    is_pm = F.substring(c, 21, 2) == "PM"
     value = F.try_make_timestamp_ntz(
-        _int_group(c, RAW_PATTERN, 3),
-        _int_group(c, RAW_PATTERN, 1),
-        _int_group(c, RAW_PATTERN, 2),
+        _digits(c, 7, 4),
+        _digits(c, 1, 2),
+        _digits(c, 4, 2),
         F.when(is_pm, hour12 + 12).otherwise(hour12),
-        _int_group(c, RAW_PATTERN, 5),
-        _int_group(c, RAW_PATTERN, 6),
+        _digits(c, 15, 2),
+        _digits(c, 18, 2),
     )
     return F.when(c.rlike(RAW_PATTERN), value)
 
@@ -56,7 +57,9 @@ def format_timestamp(col: Column | str) -> Column:
 def parse_clean_timestamp(col: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` text back as the same wall-clock ``timestamp_ntz``."""
     c = _col(col)
-    value = F.try_make_timestamp_ntz(*[_int_group(c, CLEAN_PATTERN, i) for i in range(1, 7)])
+    value = F.try_make_timestamp_ntz(
+        _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2), _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)
+    )
     return F.when(c.rlike(CLEAN_PATTERN), value)
 
 

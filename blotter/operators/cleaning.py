@@ -7,11 +7,11 @@ each incident id in file order, normalises the city and flags records whose
 end precedes their start.
 
 The whole job is one Spark plan with a single exchange: the keep-first step
-hashes records by incident id. Cheap parses run before that exchange so the
-shuffled rows are narrow typed values; the interpreted city title-casing runs
-after it, on kept rows only. Keep-first is a ``row_number() = 1`` window,
-which Spark plans as a map-side group limit before the exchange, so even a
-hot key (all null ids form one key) sends at most one row per map task.
+hashes records by incident id. Only missing-token nulling and the id cast run
+before that exchange; parsing and city normalisation run after it, on kept
+records only and at shuffle parallelism. Keep-first is a ``row_number() = 1``
+window, which Spark plans as a map-side group limit before the exchange, so
+even a hot key (all null ids form one key) sends at most one row per map task.
 """
 
 from __future__ import annotations
@@ -191,8 +191,9 @@ def clean_incidents(raw: DataFrame, order: Sequence[str] = FILE_ORDER) -> DataFr
         if name not in raw.columns:
             raw = raw.withColumn(name, F.lit(None).cast("string"))
     raw = raw.select(*order, *RECORD_COLUMNS)
-    kept = keep_first(prepare_records(raw), [ID], list(order))
-    return finish_records(kept).select(*CLEAN_COLUMNS)
+    kept = keep_first(cast_id(null_missing_tokens(raw)), [ID], list(order))
+    parsed = null_zero_pair(parse_coordinates(parse_times(kept)))
+    return finish_records(parsed).select(*CLEAN_COLUMNS)
 
 
 def clean_record_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -512,3 +512,55 @@ def severity_rollup(clean: DataFrame) -> DataFrame:
     # grouping_id sets one bit per key left out, so the level is 3 minus the set bits.
     level = F.lit(3) - F.bit_count(F.col("_gid"))
     return rolled.select(*keys, level.cast("int").alias("level"), "incidents")
+
+
+# ASCII white space, as it separates words in typed offence names.
+_ASCII_SPACE = r"[ \t\n\x0B\f\r]"
+
+
+def offence_name_key(col) -> F.Column:
+    """An offence name lower-cased, ends trimmed and inner white-space runs made single spaces."""
+    trimmed = F.regexp_replace(col, f"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    return F.lower(F.regexp_replace(trimmed, f"{_ASCII_SPACE}+", " "))
+
+
+def offence_name_variants(clean: DataFrame) -> DataFrame:
+    """Offence names typed in several spellings that differ only in case or spacing.
+
+    One row per spelling of a name key with more than one spelling:
+    incidents, the number of spellings of the key, the spelling's severity and
+    the severity of the key itself, so spellings whose spacing defeats a
+    keyword rule stand out.
+    """
+    spellings = (
+        clean.where(F.col("crime_name1").isNotNull())
+        .groupBy(offence_name_key(F.col("crime_name1")).alias("name_key"), "crime_name1")
+        .agg(F.count(F.lit(1)).alias("incidents"))
+    )
+    w = Window.partitionBy("name_key")
+    return (
+        spellings.withColumn("variants", F.count(F.lit(1)).over(w))
+        .where(F.col("variants") > 1)
+        .select(
+            "name_key",
+            "crime_name1",
+            "incidents",
+            "variants",
+            crime_severity("crime_name1").alias(SEVERITY),
+            crime_severity("name_key").alias("key_severity"),
+        )
+    )
+
+
+def late_report_share(clean: DataFrame, late_after_seconds: int = SECONDS_PER_DAY) -> DataFrame:
+    """Per police district and start year, the share of incidents dispatched over a day after their start."""
+    delays = delay_seconds(clean)
+    return (
+        delays.groupBy("police_district_name", F.year("start_date_time").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("incidents"),
+            F.count_if(F.col("delay_seconds") > late_after_seconds).alias("late_reports"),
+            (F.max("delay_seconds") / float(SECONDS_PER_DAY)).alias("max_delay_days"),
+        )
+        .withColumn("late_share", F.col("late_reports") / F.col("incidents"))
+    )

@@ -790,3 +790,31 @@ SELECT CAST(incident_id AS VARCHAR) AS incident_id, offence_code, cr_number,
 FROM clean
 """
 )
+
+_ASCII_WS = r"[ \t\n\x{0b}\x{0c}\r]"
+_NAME_KEY = (
+    f"lower(regexp_replace(regexp_replace(crime_name1, '^{_ASCII_WS}+|{_ASCII_WS}+$', '', 'g'), "
+    f"'{_ASCII_WS}+', ' ', 'g'))"
+)
+
+OFFENCE_NAME_VARIANTS = _with(
+    f"""
+SELECT name_key, crime_name1, incidents, variants,
+       {_severity('crime_name1')} AS severity, {_severity('name_key')} AS key_severity
+FROM (SELECT name_key, crime_name1, incidents, count(*) OVER (PARTITION BY name_key) AS variants
+      FROM (SELECT {_NAME_KEY} AS name_key, crime_name1, count(*) AS incidents
+            FROM clean WHERE crime_name1 IS NOT NULL GROUP BY 1, 2))
+WHERE variants > 1
+"""
+)
+
+LATE_REPORT_SHARE = _with(
+    """
+SELECT police_district_name, year(start_date_time)::INTEGER AS year, count(*) AS incidents,
+       count(*) FILTER (WHERE d > 86400) AS late_reports, max(d) / 86400.0 AS max_delay_days,
+       count(*) FILTER (WHERE d > 86400) / count(*) AS late_share
+FROM (SELECT *, date_diff('second', start_date_time, dispatch_date_time) AS d FROM clean
+      WHERE start_date_time IS NOT NULL AND dispatch_date_time IS NOT NULL)
+GROUP BY police_district_name, year(start_date_time)
+"""
+)

@@ -11,6 +11,7 @@ from blotter.functions.severity import register_functions
 from blotter.operators import statistics as stats
 from blotter.plans import warehouse as warehouse_jobs
 from blotter.plans.common import clean_reports
+from blotter.session import run_dir
 from blotter.sources import versions
 from blotter.sources.tables import read_table
 
@@ -56,13 +57,20 @@ def publish_versioned_results(
 
 
 def batch_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The result DataFrames of the statistics batch, by analysis name."""
-    clean = clean_reports(spark, data_dir)
+    """The result DataFrames of the statistics batch, by analysis name.
+
+    The raw records are cleaned once and written to the run's shared folder;
+    all five analyses read that table (only the columns each needs), so the
+    cleaning shuffle is not repeated per analysis.
+    """
+    path = run_dir(spark, "batch-clean")
+    clean_reports(spark, data_dir).write.parquet(path)
+    clean = spark.read.parquet(path)
     return {
         "severity_mix_by_city": stats.severity_mix_by_city(clean),
         "monthly_change": stats.monthly_change(clean),
         "slow_dispatch_cities": stats.slow_dispatch_cities(clean),
-        "severe_hotspots": warehouse_jobs.severe_hotspots(spark, data_dir),
+        "severe_hotspots": warehouse_jobs.severe_hotspots(spark, data_dir, clean=clean),
         "offence_duration": stats.offence_duration(clean),
     }
 

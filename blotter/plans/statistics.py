@@ -147,3 +147,13 @@ def victims_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident counts with district, city and severity subtotals."""
     return stats.severity_rollup(clean_reports(spark, data_dir))
+
+
+def offence_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence names typed in several spellings, with the severity each spelling gets."""
+    return stats.offence_name_variants(clean_reports(spark, data_dir))
+
+
+def late_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of incidents dispatched more than a day after their start, per district and year."""
+    return stats.late_report_share(clean_reports(spark, data_dir))

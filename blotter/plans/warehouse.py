@@ -93,9 +93,11 @@ def bucketed_incident_tables(spark: SparkSession, data_dir: str, buckets: int |
     )
 
 
-def _bucketed_parts(spark: SparkSession, data_dir: str, buckets: int | None) -> tuple[DataFrame, DataFrame]:
+def _bucketed_parts(
+    spark: SparkSession, data_dir: str, buckets: int | None, clean: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clean = clean_reports(spark, data_dir)
+    clean = clean if clean is not None else clean_reports(spark, data_dir)
     offences = warehouse.write_bucketed(
         clean.select("incident_id", "offence_code", "crime_name1"), DATABASE, OFFENCE_TABLE, "incident_id", n
     )
@@ -126,9 +128,15 @@ FROM (
 """
 
 
-def severe_hotspots(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
-    """The ten 0.01-degree cells with the most SEVERE incidents, from the bucketed tables."""
-    _bucketed_parts(spark, data_dir, buckets)
+def severe_hotspots(
+    spark: SparkSession, data_dir: str, buckets: int | None = None, clean: DataFrame | None = None
+) -> DataFrame:
+    """The ten 0.01-degree cells with the most SEVERE incidents, from the bucketed tables.
+
+    ``clean`` may pass clean incidents already computed; otherwise they are
+    cleaned from ``data_dir``.
+    """
+    _bucketed_parts(spark, data_dir, buckets, clean)
     register_functions(spark)
     return spark.sql(SEVERE_HOTSPOTS_SQL)
 

@@ -95,17 +95,34 @@ def slow_dispatch_cities(clean: DataFrame) -> DataFrame:
     )
 
 
-def exact_median_by_group(values: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact median of ``value`` per ``key`` without gathering a group's rows.
+def exact_median_by_group(values: DataFrame, key: str, value: str, bucket_width: int = 3600) -> DataFrame:
+    """Exact median of an integer ``value`` per ``key`` without gathering a group's rows.
 
     Rows are first counted per (key, value), so a group costs one row per
-    distinct value however many rows it has; a running count over the sorted
-    values then finds the middle one or two values. Result: key, n, median.
+    distinct value. The running count that locates the middle value(s) is a
+    distributed prefix sum: values fall into buckets of ``bucket_width``,
+    per-bucket totals give each bucket's offset within its key, and the
+    running count then runs per (key, bucket). No task holds more than one
+    bucket of one key, however large the key is. Result: key, n, median.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ordered = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key)
-    ranked = counts.withColumns({"_cum": F.sum("_cnt").over(ordered), "_n": F.sum("_cnt").over(whole)})
+    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt")).withColumn(
+        "_bucket", F.floor(F.col(value) / bucket_width)
+    )
+    totals = counts.groupBy(F.col(key).alias("_key"), F.col("_bucket").alias("_b")).agg(
+        F.sum("_cnt").alias("_bcnt")
+    )
+    before = Window.partitionBy("_key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumns(
+        {
+            "_before": F.coalesce(F.sum("_bcnt").over(before), F.lit(0)),
+            "_n": F.sum("_bcnt").over(Window.partitionBy("_key")),
+        }
+    )
+    joined = counts.join(
+        offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b")), "inner"
+    )
+    within = Window.partitionBy(key, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = joined.withColumn("_cum", F.col("_before") + F.sum("_cnt").over(within))
     lower_k = F.floor((F.col("_n") + 1) / 2)
     upper_k = F.floor(F.col("_n") / 2) + 1
     prev = F.col("_cum") - F.col("_cnt")

@@ -83,7 +83,7 @@ clean AS (
 """
 
 
-def _severity(col: str) -> str:
+def severity_case(col: str) -> str:
     from blotter.functions.severity import SEVERITY_TIERS, UNKNOWN
 
     branches = []
@@ -93,14 +93,14 @@ def _severity(col: str) -> str:
     return f"CASE WHEN {col} IS NULL THEN '{UNKNOWN}' " + " ".join(branches) + f" ELSE '{UNKNOWN}' END"
 
 
-SEVERITY_CTE = f"sev AS (SELECT *, {_severity('crime_name1')} AS severity FROM clean)"
+SEVERITY_CTE = f"sev AS (SELECT *, {severity_case('crime_name1')} AS severity FROM clean)"
 
 
-def _with(body: str, *ctes: str) -> str:
+def with_clean(body: str, *ctes: str) -> str:
     return "WITH " + ",\n".join((CLEAN_INCIDENTS_CTE,) + ctes) + "\n" + body
 
 
-CLEAN_INCIDENT_REPORTS = _with("SELECT * FROM clean")
+CLEAN_INCIDENT_REPORTS = with_clean("SELECT * FROM clean")
 
 NA_TOKENS_SQL = TOKENISED_REPORTS
 
@@ -163,12 +163,12 @@ WATCH_WORD_MATCHES = (
 
 RECORD_SEVERITIES = (
     f"WITH tok AS ({TOKENISED_REPORTS}) SELECT source_file, source_line, crime_name1, "
-    f"{_severity('crime_name1')} AS severity FROM tok"
+    f"{severity_case('crime_name1')} AS severity FROM tok"
 )
 
 RECORD_SEVERITIES_SQL_FUNCTION = (
     f"WITH tok AS ({TOKENISED_REPORTS}) SELECT source_file, source_line, "
-    f"{_severity('crime_name1')} AS severity FROM tok"
+    f"{severity_case('crime_name1')} AS severity FROM tok"
 )
 
 _RULE_LABEL = """
@@ -184,14 +184,14 @@ HARM_TIER_LABELS = (
     f"{_RULE_LABEL.format(col='tok.crime_name1')} AS label FROM tok"
 )
 
-SEVERITY_VS_HARM_TIERS = _with(
+SEVERITY_VS_HARM_TIERS = with_clean(
     "SELECT severity, custom_label, count(*) AS incidents FROM "
     f"(SELECT severity, {_RULE_LABEL.format(col='sev.crime_name1')} AS custom_label FROM sev) "
     "GROUP BY ALL",
     SEVERITY_CTE,
 )
 
-SEVERITY_MIX_BY_CITY = _with(
+SEVERITY_MIX_BY_CITY = with_clean(
     """
 SELECT city, severity, count(*) AS incidents,
        sum(count(*)) OVER (PARTITION BY city)::BIGINT AS city_total,
@@ -201,7 +201,7 @@ FROM sev GROUP BY city, severity
     SEVERITY_CTE,
 )
 
-MONTHLY_CHANGE = _with(
+MONTHLY_CHANGE = with_clean(
     """
 SELECT a.state, a.month, a.incidents, b.incidents AS prev_incidents, a.incidents - b.incidents AS change
 FROM m a LEFT JOIN m b ON a.state = b.state AND b.month = (a.month - INTERVAL 1 MONTH)::DATE
@@ -210,7 +210,7 @@ FROM m a LEFT JOIN m b ON a.state = b.state AND b.month = (a.month - INTERVAL 1
        FROM clean WHERE start_date_time IS NOT NULL GROUP BY ALL)""",
 )
 
-SLOW_DISPATCH_CITIES = _with(
+SLOW_DISPATCH_CITIES = with_clean(
     """
 SELECT state, city, count(*) AS incidents, avg(d) AS mean_delay_minutes, any_value(sm) AS state_mean_delay_minutes
 FROM (SELECT state, city, d, avg(d) OVER (PARTITION BY state) AS sm FROM dl)
@@ -221,7 +221,7 @@ HAVING avg(d) > any_value(sm)
        FROM clean WHERE start_date_time IS NOT NULL AND dispatch_date_time IS NOT NULL)""",
 )
 
-OFFENCE_DURATION = _with(
+OFFENCE_DURATION = with_clean(
     """
 SELECT v.crime_name1, count(*) AS incidents, any_value(m.med) AS median_minutes,
        count(*) FILTER (WHERE v.d > m.med) AS longer
@@ -233,7 +233,7 @@ GROUP BY v.crime_name1
       FROM clean WHERE date_valid)""",
 )
 
-GROUPED_STATS = _with(
+GROUPED_STATS = with_clean(
     r"""
 SELECT police_district_name, severity, count(*) AS incidents,
        sum(CASE WHEN regexp_full_match(victims, '\s*[+-]?\d+\s*') THEN TRY_CAST(trim(victims) AS BIGINT) END)
@@ -244,7 +244,7 @@ FROM sev GROUP BY ALL
     SEVERITY_CTE,
 )
 
-INCIDENT_DETAILS = _with(
+INCIDENT_DETAILS = with_clean(
     """
 SELECT c.incident_id, c.offence_code, o.nibrs_code, o.crime_against, d.district_number
 FROM clean c
@@ -253,7 +253,7 @@ LEFT JOIN police_districts d ON upper(d.district_name) = c.police_district_name
 """
 )
 
-BUSY_SEVERE_CITIES = _with(
+BUSY_SEVERE_CITIES = with_clean(
     """
 SELECT city, count(*) AS incidents,
        (SELECT count(*) / count(DISTINCT city) FROM sev) AS mean_city_incidents
@@ -265,7 +265,7 @@ HAVING count(*) > (SELECT count(*) / count(DISTINCT city) FROM sev)
     SEVERITY_CTE,
 )
 
-DERIVED_FIELDS = _with(
+DERIVED_FIELDS = with_clean(
     """
 SELECT incident_id,
        date_trunc('month', start_date_time)::DATE AS start_month,
@@ -281,7 +281,7 @@ FROM sev
     SEVERITY_CTE,
 )
 
-OFFENCE_CODE_ENRICHMENT = _with(
+OFFENCE_CODE_ENRICHMENT = with_clean(
     """
 SELECT c.offence_code, count(*) AS incidents, (any_value(o.offence_code) IS NOT NULL) AS in_catalog,
        any_value(o.offence_name) AS offence_name, any_value(o.nibrs_code) AS nibrs_code,
@@ -291,7 +291,7 @@ GROUP BY c.offence_code
 """
 )
 
-SEVERITY_BY_DISTRICT_MONTH = _with(
+SEVERITY_BY_DISTRICT_MONTH = with_clean(
     """
 SELECT police_district_name, date_trunc('month', start_date_time)::DATE AS month, severity,
        count(*) AS incidents,
@@ -303,7 +303,7 @@ GROUP BY police_district_name, date_trunc('month', start_date_time), severity
     SEVERITY_CTE,
 )
 
-HOURLY_WEEKDAY_PROFILE = _with(
+HOURLY_WEEKDAY_PROFILE = with_clean(
     """
 SELECT severity, isodow(start_date_time)::INTEGER AS weekday, hour(start_date_time)::INTEGER AS hour,
        count(*) AS incidents, count(*) / sum(count(*)) OVER (PARTITION BY severity) AS share
@@ -313,7 +313,7 @@ GROUP BY severity, isodow(start_date_time), hour(start_date_time)
     SEVERITY_CTE,
 )
 
-TOP_BLOCKS_PER_DISTRICT = _with(
+TOP_BLOCKS_PER_DISTRICT = with_clean(
     """
 SELECT police_district_name, rank::INTEGER AS rank, block_address, incidents FROM (
   SELECT police_district_name, block_address, count(*) AS incidents,
@@ -323,7 +323,7 @@ WHERE rank <= 5
 """
 )
 
-ROLLING_28DAY_DISTRICT_COUNTS = _with(
+ROLLING_28DAY_DISTRICT_COUNTS = with_clean(
     """
 SELECT police_district_name, day, incidents,
        sum(incidents) OVER (PARTITION BY police_district_name ORDER BY day
@@ -333,7 +333,7 @@ FROM (SELECT police_district_name, start_date_time::DATE AS day, count(*) AS inc
 """
 )
 
-REPEAT_LOCATION_BURSTS = _with(
+REPEAT_LOCATION_BURSTS = with_clean(
     """
 SELECT city, block_address, max(wc) AS max_window_count,
        min(start_date_time) FILTER (WHERE wc >= 3) AS first_burst_start
@@ -345,7 +345,7 @@ GROUP BY city, block_address HAVING max(wc) >= 3
 """
 )
 
-SEVERITY_YEAR_OVER_YEAR = _with(
+SEVERITY_YEAR_OVER_YEAR = with_clean(
     """
 SELECT a.year, a.severity, a.incidents, coalesce(b.incidents, 0) AS prev_year_incidents,
        CASE WHEN coalesce(b.incidents, 0) = 0 THEN NULL
@@ -357,7 +357,7 @@ FROM y a LEFT JOIN y b ON b.year = a.year - 1 AND b.severity = a.severity
       FROM sev WHERE start_date_time IS NOT NULL GROUP BY ALL)""",
 )
 
-DISPATCH_DELAY_HISTOGRAM = _with(
+DISPATCH_DELAY_HISTOGRAM = with_clean(
     """
 SELECT severity,
        CASE WHEN d < 0 THEN 'negative' WHEN d < 10 THEN '0-10' WHEN d < 30 THEN '10-30'
@@ -371,7 +371,7 @@ GROUP BY ALL
     SEVERITY_CTE,
 )
 
-DISTRICT_CITY_MISMATCHES = _with(
+DISTRICT_CITY_MISMATCHES = with_clean(
     """
 SELECT c.police_district_name, c.city, d.district_number, count(*) AS incidents
 FROM clean c JOIN police_districts d ON upper(d.district_name) = c.police_district_name
@@ -380,7 +380,7 @@ GROUP BY ALL
 """
 )
 
-RETIRED_CODE_USAGE = _with(
+RETIRED_CODE_USAGE = with_clean(
     """
 SELECT c.incident_id, c.offence_code, c.start_date_time, o.effective_from, o.retired_on
 FROM clean c JOIN offence_codes o ON c.offence_code = o.offence_code
@@ -390,7 +390,7 @@ WHERE c.start_date_time IS NOT NULL
 """
 )
 
-DISTRICT_WORKLOAD_PER_OFFICER = _with(
+DISTRICT_WORKLOAD_PER_OFFICER = with_clean(
     """
 SELECT d.district_number, year(s.start_date_time)::INTEGER AS year, d.district_name,
        count(*) AS incidents, count(*) FILTER (WHERE s.severity = 'SEVERE') AS severe,
@@ -402,7 +402,7 @@ GROUP BY d.district_number, year(s.start_date_time), d.district_name, d.officers
     SEVERITY_CTE,
 )
 
-VALIDITY_BY_AGENCY = _with(
+VALIDITY_BY_AGENCY = with_clean(
     """
 SELECT agency, count(*) AS incidents,
        count(*) FILTER (WHERE NOT date_valid) AS invalid_dates,
@@ -413,7 +413,7 @@ FROM clean GROUP BY agency
 """
 )
 
-DAILY_COUNTS_CALENDAR = _with(
+DAILY_COUNTS_CALENDAR = with_clean(
     """
 SELECT cal.day::DATE AS day, coalesce(d.incidents, 0) AS incidents, coalesce(d.severe, 0) AS severe
 FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS day FROM dd) cal
@@ -425,7 +425,7 @@ LEFT JOIN dd d ON d.day = cal.day::DATE
        FROM sev WHERE start_date_time IS NOT NULL GROUP BY ALL)""",
 )
 
-DISTRICT_RESPONSE_RANKING = _with(
+DISTRICT_RESPONSE_RANKING = with_clean(
     """
 SELECT police_district_name, count(*) AS incidents, avg(d) / 60.0 AS mean_delay_minutes,
        count(*) FILTER (WHERE d <= 600) / count(*) AS within_10_min,
@@ -437,7 +437,7 @@ GROUP BY police_district_name
 """
 )
 
-UNKNOWN_OFFENCE_NAMES = _with(
+UNKNOWN_OFFENCE_NAMES = with_clean(
     """
 SELECT crime_name1, count(*) AS incidents, count(*) / (SELECT count(*) FROM clean) AS share
 FROM sev WHERE crime_name1 IS NOT NULL AND severity = 'UNKNOWN' GROUP BY crime_name1
@@ -445,7 +445,7 @@ FROM sev WHERE crime_name1 IS NOT NULL AND severity = 'UNKNOWN' GROUP BY crime_n
     SEVERITY_CTE,
 )
 
-CRIME_AGAINST_SHARE_BY_DISTRICT = _with(
+CRIME_AGAINST_SHARE_BY_DISTRICT = with_clean(
     """
 SELECT c.police_district_name, o.crime_against, count(*) AS incidents,
        sum(count(*)) OVER (PARTITION BY c.police_district_name)::BIGINT AS district_total,
@@ -455,7 +455,7 @@ GROUP BY c.police_district_name, o.crime_against
 """
 )
 
-VICTIMS_BY_CATEGORY_YEAR = _with(
+VICTIMS_BY_CATEGORY_YEAR = with_clean(
     r"""
 SELECT crime_name2, year(start_date_time)::INTEGER AS year, count(*) AS incidents,
        count(v) AS with_victims, sum(v) AS victims_total, max(v) AS max_victims
@@ -465,7 +465,7 @@ GROUP BY ALL
 """
 )
 
-SEVERITY_ROLLUP = _with(
+SEVERITY_ROLLUP = with_clean(
     """
 SELECT police_district_name, city, severity,
        (3 - (grouping(police_district_name) + grouping(city) + grouping(severity)))::INTEGER AS level,
@@ -491,7 +491,7 @@ _BAD_TS = " + ".join(f"(CASE WHEN {c} IS NOT NULL AND ({_ts(c)}) IS NULL THEN 1
 _BAD_XY = " + ".join(f"(CASE WHEN {c} IS NOT NULL AND ({_num(c)}) IS NULL THEN 1 ELSE 0 END)" for c in (
     "latitude", "longitude"))
 
-CLEANING_AUDIT = _with(
+CLEANING_AUDIT = with_clean(
     f"""
 SELECT rule, affected FROM (
   SELECT
@@ -597,21 +597,21 @@ _STORED_COLUMNS = (
     "AS victims, date_valid"
 )
 
-STORED_INCIDENTS = _with(f"SELECT {_STORED_COLUMNS} FROM clean")
+STORED_INCIDENTS = with_clean(f"SELECT {_STORED_COLUMNS} FROM clean")
 
-STORED_SEVERITIES = _with("SELECT incident_id, crime_name1, severity FROM sev", SEVERITY_CTE)
+STORED_SEVERITIES = with_clean("SELECT incident_id, crime_name1, severity FROM sev", SEVERITY_CTE)
 
-SELECTED_MONTHS = _with(
+SELECTED_MONTHS = with_clean(
     "SELECT *, strftime(start_date_time, '%Y-%m') AS start_month FROM clean "
     "WHERE strftime(start_date_time, '%Y-%m') IN ('2019-03', '2023-12')"
 )
 
-BUCKET_JOIN = _with(
+BUCKET_JOIN = with_clean(
     "SELECT incident_id, offence_code, crime_name1, latitude, longitude, city, state FROM clean "
     "WHERE incident_id IS NOT NULL"
 )
 
-SEVERE_HOTSPOTS = _with(
+SEVERE_HOTSPOTS = with_clean(
     """
 SELECT row_number() OVER (ORDER BY severe_incidents DESC, lat_cell, lon_cell)::INTEGER AS rank,
        lat_cell, lon_cell, severe_incidents
@@ -624,7 +624,7 @@ FROM (SELECT floor(latitude * 100)::BIGINT AS lat_cell, floor(longitude * 100)::
     SEVERITY_CTE,
 )
 
-ROW_KEYED_INCIDENTS = _with(
+ROW_KEYED_INCIDENTS = with_clean(
     """
 SELECT concat_ws('|',
          CASE WHEN incident_id IS NULL THEN '~' ELSE substr(md5(CAST(incident_id AS VARCHAR)), 1, 1) END,
@@ -636,7 +636,7 @@ FROM clean
 """
 )
 
-HARLOW_CREEK_DAILY_Q1_2024 = _with(
+HARLOW_CREEK_DAILY_Q1_2024 = with_clean(
     """
 SELECT start_date_time::DATE AS day, count(*) AS incidents FROM clean
 WHERE incident_id IS NOT NULL AND city = 'Harlow Creek'
@@ -655,7 +655,7 @@ def column_profile_sql(columns: list[tuple[str, str]]) -> str:
         "count(*) AS rows FROM stored"
         for i, (name, dtype) in enumerate(columns)
     ]
-    return _with(" UNION ALL ".join(branches), f"stored AS (SELECT {_STORED_COLUMNS} FROM clean)")
+    return with_clean(" UNION ALL ".join(branches), f"stored AS (SELECT {_STORED_COLUMNS} FROM clean)")
 
 
 STORED_COLUMN_PROFILE = column_profile_sql(
@@ -682,12 +682,12 @@ STORED_COLUMN_PROFILE = column_profile_sql(
 )
 
 _EXPORT_COLUMNS = RECORD_COLUMNS[: RECORD_COLUMNS.index("victims") + 1]
-_UPDATE_ORDER = "received_at, batch_id, batch_line"
+UPDATE_ORDER = "received_at, batch_id, batch_line"
 
 UPDATE_ROWS_CTE = f"""
-utok AS (SELECT {_UPDATE_ORDER}, {", ".join(f"{_na(c)} AS {c}" for c in _EXPORT_COLUMNS)} FROM incident_updates),
+utok AS (SELECT {UPDATE_ORDER}, {", ".join(f"{_na(c)} AS {c}" for c in _EXPORT_COLUMNS)} FROM incident_updates),
 urows AS (
-  SELECT {_UPDATE_ORDER}, CAST(incident_id AS BIGINT) AS incident_id, offence_code, cr_number,
+  SELECT {UPDATE_ORDER}, CAST(incident_id AS BIGINT) AS incident_id, offence_code, cr_number,
          {_ts('dispatch_date_time')} AS dispatch_date_time,
          {_ts('start_date_time')} AS start_date_time,
          {_ts('end_date_time')} AS end_date_time,
@@ -707,7 +707,7 @@ urows AS (
 
 _CLEAN_LIST = ", ".join(RECORD_COLUMNS + ("date_valid",))
 
-INCIDENTS_AFTER_UPDATES = _with(
+INCIDENTS_AFTER_UPDATES = with_clean(
     f"""
 SELECT * FROM clean
 UNION ALL
@@ -716,10 +716,10 @@ WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.incident_id IS NOT DISTINCT FROM
 """,
     UPDATE_ROWS_CTE,
     f"""ufirst AS (SELECT * FROM urows
-  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) = 1)""",
+  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {UPDATE_ORDER}) = 1)""",
 )
 
-UPDATE_BATCH_SUMMARY = _with(
+UPDATE_BATCH_SUMMARY = with_clean(
     f"""
 SELECT batch_id, received_at, count(*) AS rows,
        count(*) FILTER (WHERE outcome = 'missing_id') AS missing_id,
@@ -730,16 +730,16 @@ FROM (
   SELECT batch_id, received_at,
          CASE WHEN incident_id IS NULL THEN 'missing_id'
               WHEN incident_id IN (SELECT incident_id FROM clean WHERE incident_id IS NOT NULL) THEN 'stored'
-              WHEN row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) > 1 THEN 'earlier'
+              WHEN row_number() OVER (PARTITION BY incident_id ORDER BY {UPDATE_ORDER}) > 1 THEN 'earlier'
               ELSE 'added' END AS outcome
-  FROM (SELECT {_UPDATE_ORDER}, CAST(incident_id AS BIGINT) AS incident_id FROM utok))
+  FROM (SELECT {UPDATE_ORDER}, CAST(incident_id AS BIGINT) AS incident_id FROM utok))
 GROUP BY batch_id, received_at
 """,
     UPDATE_ROWS_CTE,
 )
 
 LATE_ARRIVALS = f"""
-WITH utok AS (SELECT {_UPDATE_ORDER}, {", ".join(f"{_na(c)} AS {c}" for c in _EXPORT_COLUMNS)} FROM incident_updates),
+WITH utok AS (SELECT {UPDATE_ORDER}, {", ".join(f"{_na(c)} AS {c}" for c in _EXPORT_COLUMNS)} FROM incident_updates),
 l AS (SELECT batch_id, received_at,
              date_diff('second', {_ts('start_date_time')}, received_at) / 86400.0 AS lag FROM utok)
 SELECT batch_id, received_at, count(*) AS rows, count(lag) AS with_start,
@@ -753,30 +753,7 @@ REFRESHED_MONTHS = (
     "count(*) AS rows FROM urows GROUP BY ALL"
 )
 
-HOURLY_COUNTS_AFTER_UPDATES = _with(
-    f"""
-SELECT police_district_name, hour_start, count(*) AS incidents FROM (
-  SELECT police_district_name, date_trunc('hour', start_date_time) AS hour_start FROM urows
-  WHERE incident_id IS NOT NULL AND start_date_time IS NOT NULL
-    AND date_diff('second', date_trunc('hour', start_date_time), received_at) <= 7 * 86400
-  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) = 1)
-GROUP BY ALL
-""",
-    UPDATE_ROWS_CTE,
-)
-
-SEVERE_FIRST_ARRIVALS = _with(
-    f"""
-SELECT incident_id, batch_id, received_at, crime_name1, city, start_date_time FROM (
-  SELECT * FROM urows WHERE incident_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY incident_id ORDER BY {_UPDATE_ORDER}) = 1) f
-WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.incident_id = f.incident_id)
-  AND {_severity('f.crime_name1')} = 'SEVERE'
-""",
-    UPDATE_ROWS_CTE,
-)
-
-WRITTEN_CLEAN_CSV = _with(
+WRITTEN_CLEAN_CSV = with_clean(
     """
 SELECT CAST(incident_id AS VARCHAR) AS incident_id, offence_code, cr_number,
        strftime(dispatch_date_time, '%Y-%m-%d %H:%M:%S') AS dispatch_date_time,
@@ -797,10 +774,10 @@ _NAME_KEY = (
     f"'{_ASCII_WS}+', ' ', 'g'))"
 )
 
-OFFENCE_NAME_VARIANTS = _with(
+OFFENCE_NAME_VARIANTS = with_clean(
     f"""
 SELECT name_key, crime_name1, incidents, variants,
-       {_severity('crime_name1')} AS severity, {_severity('name_key')} AS key_severity
+       {severity_case('crime_name1')} AS severity, {severity_case('name_key')} AS key_severity
 FROM (SELECT name_key, crime_name1, incidents, count(*) OVER (PARTITION BY name_key) AS variants
       FROM (SELECT {_NAME_KEY} AS name_key, crime_name1, count(*) AS incidents
             FROM clean WHERE crime_name1 IS NOT NULL GROUP BY 1, 2))
@@ -808,7 +785,7 @@ WHERE variants > 1
 """
 )
 
-LATE_REPORT_SHARE = _with(
+LATE_REPORT_SHARE = with_clean(
     """
 SELECT police_district_name, year(start_date_time)::INTEGER AS year, count(*) AS incidents,
        count(*) FILTER (WHERE d > 86400) AS late_reports, max(d) / 86400.0 AS max_delay_days,

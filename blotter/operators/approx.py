@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.statistics import delay_seconds
+from blotter.operators.statistics import attach_total, delay_seconds
 
 # Relative rank error 1 / QUANTILE_ACCURACY, well within the 1% allowed.
 QUANTILE_ACCURACY = 1000
@@ -65,12 +65,12 @@ def hot_blocks(clean: DataFrame, share: float = 0.001) -> DataFrame:
     Counting per block is a map-side-combined aggregation whose partial
     results are one row per block and task, so the counts are exact (an
     exact count is within any error bound) at the cost of one shuffle of
-    distinct blocks.
+    distinct blocks. The total is the sum of the per-block counts (the null
+    block included), so both come from the same shuffle.
     """
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    counts = (
-        clean.where(F.col("block_address").isNotNull())
-        .groupBy("block_address")
-        .agg(F.count(F.lit(1)).alias("estimated_incidents"))
+    counts = clean.groupBy("block_address").agg(F.count(F.lit(1)).alias("estimated_incidents"))
+    total = counts.agg(F.sum("estimated_incidents").alias("_total"))
+    hot = attach_total(counts.where(F.col("block_address").isNotNull()), total).where(
+        F.col("estimated_incidents") >= F.col("_total") * F.lit(share)
     )
-    return counts.where(F.col("estimated_incidents") >= total * F.lit(share))
+    return hot.drop("_total")

@@ -17,6 +17,7 @@ from blotter.functions.numbers import is_number, to_number
 from blotter.functions.text import NA_TOKENS
 from blotter.functions.timestamps import parse_raw_timestamp
 from blotter.operators import cleaning
+from blotter.operators.statistics import attach_total
 
 ORDER = list(cleaning.FILE_ORDER)
 # The record columns compared between a kept record and its later copies.
@@ -40,7 +41,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Per cleaning rule, how many raw values or records it changed.
 
     Record-level rules are counted over all raw records in one aggregation;
-    the kept-record rules in a second one over the keep-first result.
+    the kept-record rules in a second one over the keep-first result. Both
+    give one row; they are joined and unpivoted into one row per rule, all
+    in a single plan.
     """
     text_cols = [c for c in cleaning.RECORD_COLUMNS if c in raw.columns]
     zero = F.lit(0).cast("bigint")
@@ -76,11 +79,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
         F.count_if(filled != cleaning.normalise_city(filled)).alias("city_changed"),
         F.count_if(~valid).alias("date_invalid"),
     )
-    records = record_rules.withColumn(
-        "duplicate_removed", F.col("_records") - kept_rules.select("_kept").scalar()
-    ).unpivot([], list(AUDIT_RULES[:7]), "rule", "affected")
-    kept_rows = kept_rules.unpivot([], list(AUDIT_RULES[7:]), "rule", "affected")
-    return records.unionByName(kept_rows).select("rule", F.col("affected").cast("bigint").alias("affected"))
+    both = attach_total(record_rules, kept_rules).withColumn("duplicate_removed", F.col("_records") - F.col("_kept"))
+    counts = both.select(*[F.col(rule).cast("bigint").alias(rule) for rule in AUDIT_RULES])
+    return counts.unpivot([], list(AUDIT_RULES), "rule", "affected")
 
 
 # Validation checks of raw records, in reporting order.

@@ -25,6 +25,17 @@ def with_severity(clean: DataFrame, name_col: str = "crime_name1") -> DataFrame:
     return clean.withColumn(SEVERITY, crime_severity(name_col))
 
 
+def attach_total(rows: DataFrame, total: DataFrame) -> DataFrame:
+    """Add the columns of ``total``, a global aggregate, to every row of ``rows``.
+
+    A global aggregate has exactly one row, so it is broadcast and joined
+    within the same plan. Spark then shares the input's shuffle between the
+    two branches, where fetching the total first would run a separate job
+    over the whole input.
+    """
+    return rows.join(F.broadcast(total), how="inner")
+
+
 def delay_seconds(clean: DataFrame) -> DataFrame:
     """Incidents with both start and dispatch, with the signed dispatch delay in seconds."""
     return clean.where(F.col("start_date_time").isNotNull() & F.col("dispatch_date_time").isNotNull()).withColumn(
@@ -479,13 +490,11 @@ def district_response_ranking(clean: DataFrame) -> DataFrame:
 
 def unknown_offence_names(clean: DataFrame) -> DataFrame:
     """Offence names the severity tiers leave UNKNOWN, with counts and share of all incidents."""
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    return (
-        with_severity(clean)
-        .where(F.col("crime_name1").isNotNull() & (F.col(SEVERITY) == "UNKNOWN"))
-        .groupBy("crime_name1")
-        .agg(F.count(F.lit(1)).alias("incidents"))
-        .select("crime_name1", "incidents", (F.col("incidents") / total).alias("share"))
+    counts = clean.groupBy("crime_name1").agg(F.count(F.lit(1)).alias("incidents"))
+    total = counts.agg(F.sum("incidents").alias("_total"))
+    names = with_severity(counts.where(F.col("crime_name1").isNotNull())).where(F.col(SEVERITY) == "UNKNOWN")
+    return attach_total(names, total).select(
+        "crime_name1", "incidents", (F.col("incidents") / F.col("_total")).alias("share")
     )
 
 

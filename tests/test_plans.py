@@ -61,3 +61,28 @@ def test_latest_versions_is_a_top_k(spark, sf0001):
     df = runs.latest_versions(spark, sf0001)
     assert "TakeOrderedAndProject" in planned(df)
     assert [r.version_id for r in df.collect()] == list(range(30, 20, -1))
+
+
+def test_hot_blocks_total_shares_the_count_shuffle(spark, sf0001):
+    from blotter.plans import approx
+
+    df = approx.approx_hot_blocks(spark, sf0001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in final
+    assert "BroadcastNestedLoopJoin" in final
+
+
+def test_month_filter_reads_only_named_partitions(spark, tmp_path):
+    from blotter.operators.updates import month_filter
+
+    # Made-up rows: two months and a null month, which lands in its own partition.
+    rows = [(1, "2024-01"), (2, "2024-01"), (3, "2024-02"), (4, None), (5, "2023-12")]
+    path = str(tmp_path / "months")
+    spark.createDataFrame(rows, "incident_id BIGINT, start_month STRING").write.partitionBy("start_month").parquet(path)
+    table = spark.read.parquet(path)
+    picked = table.where(month_filter("start_month", ["2024-01", None]))
+    assert sorted(r.incident_id for r in picked.collect()) == [1, 2, 4]
+    assert re.search(r"PartitionFilters: \[[^\n]*start_month", planned(picked))
+    assert table.where(month_filter("start_month", [])).count() == 0
+    assert sorted(r.incident_id for r in table.where(month_filter("start_month", [None])).collect()) == [4]

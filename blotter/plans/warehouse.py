@@ -15,7 +15,7 @@ from blotter.operators import cleaning
 from blotter.operators import statistics as stats
 from blotter.operators.quality import data_profile
 from blotter.plans.common import clean_reports
-from blotter.session import run_dir
+from blotter.session import run_dir, shared_dir
 from blotter.sources import warehouse
 from blotter.sources.jdbc import export_jdbc, read_jdbc
 from blotter.sources.tables import read_catalog_table, read_table
@@ -96,8 +96,21 @@ def bucketed_incident_tables(spark: SparkSession, data_dir: str, buckets: int |
 def _bucketed_parts(
     spark: SparkSession, data_dir: str, buckets: int | None, clean: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
+    """Write the offence and location tables, both bucketed by incident_id.
+
+    Both are cut from the same clean rows. When ``clean`` is not given, the
+    raw records are cleaned once and the columns of the two tables are
+    checkpointed to the shared folder, so the second write does not clean
+    again.
+    """
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clean = clean if clean is not None else clean_reports(spark, data_dir)
+    if clean is None:
+        shared_dir(spark)
+        clean = (
+            clean_reports(spark, data_dir)
+            .select("incident_id", "offence_code", "crime_name1", "latitude", "longitude", "city", "state")
+            .checkpoint(eager=True)
+        )
     offences = warehouse.write_bucketed(
         clean.select("incident_id", "offence_code", "crime_name1"), DATABASE, OFFENCE_TABLE, "incident_id", n
     )

@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting) and ANSI mode. Time values are zone-free
 # (timestamp_ntz), so results do not depend on the session time zone.
+# Scan splits and coalesced shuffle partitions aim at 256 MB, which fits a
+# task's share of a typical executor with room to spill; the initial shuffle
+# partition count should be set per cluster (see the README).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",

@@ -590,3 +590,28 @@ def late_report_share(clean: DataFrame, late_after_seconds: int = SECONDS_PER_DA
         )
         .withColumn("late_share", F.col("late_reports") / F.col("incidents"))
     )
+
+
+# Separates a place's category from its detail, as in "Street - In vehicle".
+PLACE_SEPARATOR = " - "
+
+
+def place_severity_mix(clean: DataFrame) -> DataFrame:
+    """Incidents per place category and severity, with the category's total and the pair's share.
+
+    The category is the text of ``place`` before the first " - " (the whole
+    text when there is none; a null place is its own category). Rows are
+    first counted per (category, offence name), so the classifier runs once
+    per distinct name of a category instead of once per incident.
+    """
+    category = F.substring_index(F.col("place"), PLACE_SEPARATOR, 1).alias("place_category")
+    names = clean.groupBy(category, "crime_name1").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = (
+        with_severity(names)
+        .groupBy("place_category", SEVERITY)
+        .agg(F.sum("_n").cast("bigint").alias("incidents"))
+    )
+    w = Window.partitionBy("place_category")
+    return pairs.withColumn("category_total", F.sum("incidents").over(w).cast("bigint")).withColumn(
+        "share", F.col("incidents") / F.col("category_total")
+    )

@@ -795,3 +795,16 @@ FROM (SELECT *, date_diff('second', start_date_time, dispatch_date_time) AS d FR
 GROUP BY police_district_name, year(start_date_time)
 """
 )
+
+PLACE_SEVERITY_MIX = with_clean(
+    """
+SELECT place_category, severity, count(*) AS incidents,
+       sum(count(*)) OVER (PARTITION BY place_category)::BIGINT AS category_total,
+       count(*) / sum(count(*)) OVER (PARTITION BY place_category) AS share
+FROM (SELECT CASE WHEN strpos(place, ' - ') > 0 THEN left(place, strpos(place, ' - ') - 1) ELSE place END
+             AS place_category, severity
+      FROM sev)
+GROUP BY place_category, severity
+""",
+    SEVERITY_CTE,
+)

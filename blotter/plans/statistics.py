@@ -157,3 +157,8 @@ def offence_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of incidents dispatched more than a day after their start, per district and year."""
     return stats.late_report_share(clean_reports(spark, data_dir))
+
+
+def place_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Severity mix per place category (street, residence, retail, ...)."""
+    return stats.place_severity_mix(clean_reports(spark, data_dir))

@@ -446,8 +446,10 @@ def validity_by_agency(clean: DataFrame) -> DataFrame:
 def daily_counts_calendar(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Incidents and SEVERE incidents for every day from the first to the last start date.
 
-    The calendar is generated by Spark from the data's own date range as a
-    distributed range of day numbers, then left-joined to the daily counts.
+    The calendar is generated from the data's own date range (one row per
+    calendar day, so its size is bounded by the calendar, not by the number
+    of incidents) without a driver round trip, then left-joined to the daily
+    counts.
     """
     daily = (
         with_severity(clean)

@@ -4,7 +4,8 @@ Reading keeps every value as text exactly as it is in the file after
 unquoting (a doubled quote inside a quoted field reads as one quote), honours
 line breaks inside quoted fields and fails on a record whose field count differs from the header's.
 A quoted line break needs multi-line parsing, which reads each file whole in
-one task; files are still read in parallel.
+one task; files are still read in parallel, and records are numbered from
+their order within that task without moving them.
 
 Writing follows the cleaning job's conventions: a header line, no index
 column, an empty field for null and for the empty string, ``True``/``False``
@@ -51,18 +52,47 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
     )
     header = [c for c in df.columns if c != FILE_NAME]
     names = [snake_case(c) for c in header]
-    position = F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     if FILE_NAME in df.columns:
         file_name = F.col(FILE_NAME).cast("string")
     else:
         file_name = F.col("_metadata.file_name")
     typed = df.select(
         file_name.alias(FILE_NAME),
-        position.alias("_position"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
         *[F.when(F.col(f"`{c}`") == "", F.lit(None)).otherwise(F.col(f"`{c}`")).alias(n) for c, n in zip(header, names)],
     )
-    w = Window.partitionBy(FILE_NAME).orderBy("_position")
-    return typed.withColumn(RECORD_NO, F.row_number().over(w).cast("bigint")).select(FILE_NAME, RECORD_NO, *names)
+    numbered = _number_whole_files(typed) if multiline else _number_by_window(typed)
+    return numbered.select(FILE_NAME, RECORD_NO, *names)
+
+
+def _number_by_window(typed: DataFrame) -> DataFrame:
+    """Record numbers when files may be split: rows of a file name ordered by position."""
+    w = Window.partitionBy(FILE_NAME).orderBy("_path", "_block", "_row")
+    return typed.withColumn(RECORD_NO, F.row_number().over(w).cast("bigint"))
+
+
+def _number_whole_files(typed: DataFrame) -> DataFrame:
+    """Record numbers when every physical file is read whole, in order, by one task.
+
+    Multi-line files are not split, so a file's rows are consecutive in its
+    task with consecutive ``_row`` ids, and a row's place in its file is its
+    id minus the file's first id. A file name laid out as several part files
+    numbers on across them in path order. Only one row per physical file is
+    aggregated and joined back (Spark broadcasts it when it is small), so no
+    file's rows are shuffled or sorted.
+    """
+    per_path = typed.groupBy(FILE_NAME, "_path").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    before = Window.partitionBy(FILE_NAME).orderBy("_path").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = per_path.select(
+        F.col("_path").alias("_shift_path"),
+        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    joined = typed.join(shifts, F.col("_path") == F.col("_shift_path"), "inner")
+    return joined.withColumn(RECORD_NO, (F.col("_row") + F.col("_shift")).cast("bigint"))
 
 
 def to_csv_text(df: DataFrame) -> DataFrame:

@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the driver and all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from blotter.session import run_dir
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    The copy survives lost executors, ends the lineage, and has a known size,
+    from which Spark decides whether a later join may broadcast it.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -70,8 +70,8 @@ SEVERITY_LABELS = tuple(label for label, _ in SEVERITY_TIERS) + (UNKNOWN,)
 
 SEVERITY_FUNCTION_NAME = "crime_severity"
 SEVERITY_FUNCTION_COMMENT = (
-    "crime_severity(crime_name) - Returns the severity level of a crime based on its name: "
-    "SEVERE, MODERATE, MINOR or UNKNOWN, by the first keyword tier the lower-cased name contains."
+    "crime_severity(crime_name): SEVERE, MODERATE, MINOR or UNKNOWN, whichever tier's keywords "
+    "first occur in the lower-cased offence name."
 )
 
 

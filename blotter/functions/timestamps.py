@@ -3,8 +3,10 @@
 Raw incident times use the layout ``MM/dd/yyyy hh:mm:ss a``. Parsing builds the
 value from its parts with ``try_make_timestamp_ntz``: no session time zone or
 daylight-saving rule can shift it, and impossible dates such as 30 February
-become null instead of raising. Differences use ``timestamp_diff`` on
-``timestamp_ntz`` values, which is also independent of the session zone.
+become null instead of raising. Text forms are cut from the cast to string and
+differences are counted from dates and clock parts: ``date_format`` and
+``timestamp_diff`` would go through the session zone and shift times that its
+daylight saving skips.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ CLEAN_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 # Two-digit month and day, four-digit year, two-digit 12-hour clock,
 # minute and second, then AM or PM, separated by single spaces.
-RAW_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d) (AM|PM)$"
-CLEAN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)$"
+RAW_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d) (AM|PM)\z"
+CLEAN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
 
 
 def _col(col: Column | str) -> Column:
@@ -51,7 +53,7 @@ def parse_raw_timestamp(col: Column | str) -> Column:
 
 def format_timestamp(col: Column | str) -> Column:
     """Render a timestamp as ``yyyy-MM-dd HH:mm:ss``; null stays null."""
-    return F.date_format(_col(col), CLEAN_LAYOUT)
+    return F.substring(_col(col).cast("string"), 1, 19)
 
 
 def parse_clean_timestamp(col: Column | str) -> Column:
@@ -63,20 +65,30 @@ def parse_clean_timestamp(col: Column | str) -> Column:
     return F.when(c.rlike(CLEAN_PATTERN), value)
 
 
+def seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Signed whole seconds from ``earlier`` to ``later`` on the wall clock."""
+    late, early = _col(later), _col(earlier)
+
+    def clock(c: Column) -> Column:
+        return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+    return F.datediff(F.to_date(late), F.to_date(early)).cast("bigint") * 86400 + clock(late) - clock(early)
+
+
 def minutes_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed minutes from ``earlier`` to ``later`` as a double, to the second."""
-    return F.timestamp_diff("SECOND", _col(earlier), _col(later)) / F.lit(60.0)
+    return seconds_between(later, earlier) / F.lit(60.0)
 
 
 def epoch_seconds(col: Column | str) -> Column:
     """Whole seconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, zone-free."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("SECOND", epoch, _col(col))
+    return seconds_between(col, epoch)
 
 
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Signed fractional days from ``earlier`` to ``later``."""
-    return F.timestamp_diff("SECOND", _col(earlier), _col(later)) / F.lit(86400.0)
+    return seconds_between(later, earlier) / F.lit(86400.0)
 
 
 def month_start(col: Column | str) -> Column:
@@ -86,7 +98,7 @@ def month_start(col: Column | str) -> Column:
 
 def month_label(col: Column | str) -> Column:
     """The month of a timestamp as ``yyyy-MM`` text."""
-    return F.date_format(_col(col), "yyyy-MM")
+    return F.substring(_col(col).cast("string"), 1, 7)
 
 
 def hour_start(col: Column | str) -> Column:

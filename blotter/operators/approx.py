@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.timestamps import seconds_between
 from blotter.operators.statistics import attach_total, delay_seconds
 
 # Relative rank error 1 / QUANTILE_ACCURACY, well within the 1% allowed.
@@ -45,7 +46,7 @@ def median_duration(clean: DataFrame) -> DataFrame:
     """Approximate median duration per offence, and exactly how many last longer than it."""
     valid = clean.where(F.col("date_valid")).select(
         "crime_name1",
-        (F.timestamp_diff("SECOND", F.col("start_date_time"), F.col("end_date_time")) / 60.0).alias("_minutes"),
+        (seconds_between("end_date_time", "start_date_time") / 60.0).alias("_minutes"),
     )
     medians = valid.groupBy(F.col("crime_name1").alias("_name")).agg(
         F.count(F.lit(1)).alias("incidents"),

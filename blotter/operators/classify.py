@@ -5,25 +5,18 @@ has a null keyword and gives the default label. Names and keywords compare
 lower-cased, keywords as substrings. The lowest tier_rank with a contained
 keyword wins.
 
-Two exact plans:
-
-- A rule set of at most ``max_expression_rules`` keywords is fetched (with a
-  hard row bound) and compiled into one code-generated ``CASE WHEN``.
-- A larger rule set stays distributed. Each keyword is anchored on its first
-  ``ANCHOR`` characters (or all of them if shorter), each distinct name is
-  exploded into its substrings of those lengths, and an equi-join on the
-  anchor finds candidate pairs that a ``contains`` test confirms. The best
-  tier per distinct name is joined back to the records.
+Rule sets of any size are matched by the same plan. Each keyword is anchored on
+its first ``ANCHOR`` characters (or all of them if shorter), each distinct name
+is exploded into its substrings of those lengths, and an equi-join on the anchor
+finds candidate pairs that a ``contains`` test confirms. The best tier per
+distinct name is joined back to the records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.severity import classify
-
-MAX_EXPRESSION_RULES = 2000
 ANCHOR = 3
 
 
@@ -33,35 +26,15 @@ def _rule_rows(rules: DataFrame, rule_set: str) -> DataFrame:
     )
 
 
-def label_names(
-    df: DataFrame,
-    name_col: str,
-    rules: DataFrame,
-    rule_set: str,
-    out_col: str = "label",
-    max_expression_rules: int = MAX_EXPRESSION_RULES,
-) -> DataFrame:
-    """Add ``out_col``: the label of ``rule_set`` for each row's ``name_col``; never null."""
-    rows = _rule_rows(rules, rule_set)
-    fetched = rows.limit(max_expression_rules + 1).collect()
-    if len(fetched) <= max_expression_rules:
-        return df.withColumn(out_col, _rules_expression(F.col(name_col), fetched, rule_set))
-    return _label_by_join(df, name_col, rows, out_col)
-
+def label_names(df: DataFrame, name_col: str, rules: DataFrame, rule_set: str, out_col: str = "label") -> DataFrame:
+    """Add ``out_col``: the label of ``rule_set`` for each row's ``name_col``; never null.
 
-def _rules_expression(name: Column, fetched: list, rule_set: str) -> Column:
-    defaults = sorted(r["label"] for r in fetched if r["keyword"] is None)
-    if not defaults:
+    A rule set without a default row raises an error.
+    """
+    rows = _rule_rows(rules, rule_set)
+    if rows.where(F.col("keyword").isNull()).isEmpty():
         raise ValueError(f"rule set {rule_set!r} has no default row (null keyword)")
-    tiers: dict[int, tuple[str, list[str]]] = {}
-    for r in fetched:
-        if r["keyword"] is None:
-            continue
-        label, words = tiers.setdefault(r["tier_rank"], (r["label"], []))
-        tiers[r["tier_rank"]] = (min(label, r["label"]), words)
-        words.append(r["keyword"])
-    ordered = [(tiers[rank][0], sorted(set(tiers[rank][1]))) for rank in sorted(tiers)]
-    return classify(name, ordered, defaults[0])
+    return _label_by_join(df, name_col, rows, out_col)
 
 
 def _label_by_join(df: DataFrame, name_col: str, rows: DataFrame, out_col: str) -> DataFrame:

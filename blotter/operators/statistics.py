@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_whole_number
 from blotter.functions.severity import crime_severity
-from blotter.functions.timestamps import epoch_seconds, minutes_between, month_start
+from blotter.functions.timestamps import epoch_seconds, minutes_between, month_start, seconds_between
 
 SEVERITY = "severity"
 SECONDS_PER_DAY = 86400
@@ -39,7 +39,7 @@ def attach_total(rows: DataFrame, total: DataFrame) -> DataFrame:
 def delay_seconds(clean: DataFrame) -> DataFrame:
     """Incidents with both start and dispatch, with the signed dispatch delay in seconds."""
     return clean.where(F.col("start_date_time").isNotNull() & F.col("dispatch_date_time").isNotNull()).withColumn(
-        "delay_seconds", F.timestamp_diff("SECOND", F.col("start_date_time"), F.col("dispatch_date_time"))
+        "delay_seconds", seconds_between("dispatch_date_time", "start_date_time")
     )
 
 
@@ -150,7 +150,7 @@ def offence_duration(clean: DataFrame) -> DataFrame:
     """Per offence name, valid incidents, exact median duration and how many last longer."""
     valid = clean.where(F.col("date_valid")).select(
         "crime_name1",
-        F.timestamp_diff("SECOND", F.col("start_date_time"), F.col("end_date_time")).alias("duration_seconds"),
+        seconds_between("end_date_time", "start_date_time").alias("duration_seconds"),
     )
     medians = exact_median_by_group(valid, "crime_name1", "duration_seconds").withColumnRenamed(
         "crime_name1", "_name"
@@ -485,7 +485,7 @@ def district_response_ranking(clean: DataFrame) -> DataFrame:
         F.col("_delay_sum"),
     )
     # Rank on the exact mean (integer seconds over count) so equal means tie.
-    exact_mean = F.col("_delay_sum").cast("decimal(38,0)") / F.col("incidents")
+    exact_mean = F.col("_delay_sum").cast("decimal(18,0)") / F.col("incidents").cast("decimal(18,0)")
     w = Window.orderBy(exact_mean)
     return stats.withColumn("rank", F.dense_rank().over(w)).drop("_delay_sum")
 

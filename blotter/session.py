@@ -40,8 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     This is the session's checkpoint directory (``spark.checkpoint.dir``).
-    Only when it is unset is one chosen under the warehouse directory, which
-    is shared storage on a cluster, and made the checkpoint directory.
+    Where it is unset, a local session uses a folder under the warehouse
+    directory, and any other raises an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/{_WORK_FOLDER}"
     sc.setCheckpointDir(configured)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampNTZType, TimestampType
 
 from blotter.functions.text import snake_case
-from blotter.functions.timestamps import CLEAN_LAYOUT, parse_clean_timestamp
+from blotter.functions.timestamps import format_timestamp, parse_clean_timestamp
 
 FILE_NAME = "file_name"
 RECORD_NO = "record_no"
@@ -35,7 +35,8 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
     file's name, or the ``file_name=<name>`` folder holding it when files are
     laid out by name; ``record_no`` is the 1-based record position in the
     file. Empty fields are null. A record with more or fewer fields than the
-    header raises an error when read.
+    header raises an error when read, and so does a file whose header differs
+    from the others'.
     """
     # Field counts are only checked when the parser sees every column.
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
@@ -45,6 +46,7 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
         .option("quote", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -101,7 +103,7 @@ def to_csv_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (TimestampNTZType, TimestampType)):
-            text = F.date_format(c, CLEAN_LAYOUT)
+            text = format_timestamp(c)
         elif isinstance(f.dataType, BooleanType):
             text = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         else:
@@ -134,6 +136,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("multiLine", True)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

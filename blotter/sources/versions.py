@@ -14,9 +14,11 @@ import re
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import shared_dir
 from blotter.sources.warehouse import ensure_database
 
 LOG_TABLE = "analysis_version"
@@ -52,7 +54,7 @@ def next_version(spark: SparkSession, database: str) -> int:
 
 
 def _timestamp_literal(ts: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{ts.strftime('%Y-%m-%d %H:%M:%S')}'"
+    return f"TIMESTAMP_NTZ '{ts.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
 
 
 def result_table_statements(
@@ -63,9 +65,9 @@ def result_table_statements(
     log = log_table(database)
     return [
         f"INSERT OVERWRITE TABLE {table} PARTITION (version_id = {int(version)}) SELECT * FROM {source_view}",
-        f"INSERT INTO {log} SELECT {int(version)}, '{name}', count(*), {_timestamp_literal(created_at)}, "
-        f"CAST(NULL AS STRING) FROM {table} WHERE version_id = {int(version)} "
-        f"AND NOT EXISTS (SELECT 1 FROM {log} WHERE version_id = {int(version)})",
+        f"INSERT INTO {log} SELECT {int(version)}, '{name}', stored, {_timestamp_literal(created_at)}, "
+        f"CAST(NULL AS STRING) FROM (SELECT count(*) AS stored FROM {table} WHERE version_id = {int(version)}) "
+        f"WHERE NOT EXISTS (SELECT 1 FROM {log} WHERE version_id = {int(version)})",
     ]
 
 
@@ -88,12 +90,12 @@ def publish(
 ) -> int:
     """Store ``result`` under a new (or the given) version of ``name`` and log it; returns the version.
 
-    Passing ``version`` retries a publication whose rows may have been written
-    but not logged; a logged version is final and cannot be published again.
+    Passing ``version`` retries a publication: its rows and its log entry are
+    replaced. Its log entry goes first, so readers never see half of a retry.
     """
     create_result_table(spark, database, name, result)
     if version is not None and spark.table(log_table(database)).where(F.col("version_id") == version).count():
-        raise ValueError(f"version {version} is already logged and cannot be replaced")
+        _unlog(spark, database, version)
     version = version or next_version(spark, database)
     view = f"_publish_{_check_name(name)}_{int(version)}"
     result.createOrReplaceTempView(view)
@@ -105,6 +107,13 @@ def publish(
     return version
 
 
+def _unlog(spark: SparkSession, database: str, version: int) -> None:
+    """Take a version out of the log; the others are copied aside, as a table can't be read while it is replaced."""
+    shared_dir(spark)
+    others = spark.table(log_table(database)).where(F.col("version_id") != version).checkpoint()
+    others.write.insertInto(log_table(database), overwrite=True)
+
+
 def published(spark: SparkSession, database: str, name: str) -> DataFrame:
     """The logged versions of result ``name``; unlogged partitions are left out."""
     logged = spark.table(log_table(database)).where(F.col("analysis_name") == name).select("version_id")
@@ -116,37 +125,40 @@ def latest_versions(log: DataFrame, n: int = 10) -> DataFrame:
     return log.orderBy(F.desc("version_id")).limit(n)
 
 
+# Quoted text, names and comments, in which a semicolon ends nothing.
+_SQL_PART = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|.""", re.DOTALL)
+
+
+def split_statements(script: str) -> list[str]:
+    """The statements of a SQL script, without comments and empty statements."""
+    parts = [part for part in _SQL_PART.findall(script) if not part.startswith(("--", "/*"))]
+    statements = "".join("\0" if part == ";" else part for part in parts).split("\0")
+    return [statement.strip() for statement in statements if statement.strip()]
+
+
+def run_file(spark: SparkSession, path: str) -> DataFrame:
+    """Run a SQL file, from any storage Spark reads, as one batch; see ``run_script``."""
+    script = spark.read.text(path, wholetext=True).first()
+    return run_script(spark, split_statements(script[0] if script else ""))
+
+
 def run_script(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
-    """Run statements as one SQL script (``BEGIN ... END``); stops at the first failure.
+    """Run statements in order; stops at the first failure, of whatever kind.
 
     Returns one row: status ('success' or 'failed'), the 1-based number of the
     failing statement (null on success), its text, and the error message.
     Statements already run before a failure keep their effect.
     """
-    script = "BEGIN\n" + "\n".join(s.strip().rstrip(";") + ";" for s in statements) + "\nEND"
-    status, failed_no, failed_text, message = "success", None, None, None
-    try:
-        spark.sql(script).collect()
-    except Exception as exc:
-        status, message = "failed", str(exc).split("\n")[0]
-        match = re.search(r"line (\d+) pos", str(exc))
-        if match:
-            line = int(match.group(1))
-            failed_no = _statement_at_line(statements, line)
-            if failed_no is not None:
-                failed_text = statements[failed_no - 1].strip()
+    outcome = ("success", None, None, None)
+    for number, statement in enumerate(statements, start=1):
+        text = statement.strip().rstrip(";")
+        try:
+            result = spark.sql(text)
+            if result.columns:  # a query, which hasn't run yet
+                result.write.format("noop").mode("overwrite").save()
+        except PySparkException as error:
+            outcome = ("failed", number, text, str(error).split("\n")[0])
+            break
     return spark.createDataFrame(
-        [(status, failed_no, failed_text, message)],
-        "status string, failed_statement int, statement string, message string",
+        [outcome], "status string, failed_statement int, statement string, message string"
     )
-
-
-def _statement_at_line(statements: Sequence[str], line: int) -> int | None:
-    """The statement that a script line belongs to (line 1 is ``BEGIN``)."""
-    current = 2
-    for i, s in enumerate(statements, start=1):
-        n_lines = (s.strip().rstrip(";") + ";").count("\n") + 1
-        if current <= line < current + n_lines:
-            return i
-        current += n_lines
-    return None

@@ -21,10 +21,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.timestamps import format_timestamp, month_label
 from blotter.session import run_dir
 
-DICTIONARY_LIMIT = 10000
-
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -44,18 +43,14 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 def dictionary_columns(dictionary: DataFrame, table: str) -> list[tuple[str, str, str | None]]:
     """(column_name, data_type, meaning) of ``table`` in position order.
 
-    A data dictionary describes a schema, so it is small; the fetch is
-    bounded and an oversized dictionary is rejected.
+    A data dictionary has one row per column, so it is fetched whole.
     """
     rows = (
         dictionary.where(F.col("table_name") == F.lit(table))
         .select("position", "column_name", "data_type", "meaning")
         .orderBy("position")
-        .limit(DICTIONARY_LIMIT + 1)
         .collect()
     )
-    if len(rows) > DICTIONARY_LIMIT:
-        raise ValueError(f"data dictionary of {table!r} has more than {DICTIONARY_LIMIT} columns")
     return [(r["column_name"], r["data_type"], r["meaning"]) for r in rows]
 
 
@@ -100,10 +95,10 @@ def write_month_partitioned(
 ) -> DataFrame:
     """Write ``df`` partitioned by ``start_month`` ('yyyy-MM' of ``time_col``; null in its own partition)."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with_month = df.withColumn("start_month", F.date_format(F.col(time_col), "yyyy-MM"))
+    count = [partitions] if partitions else []
+    with_month = df.withColumn("start_month", month_label(time_col))
     (
-        with_month.repartitionByRange(n, "start_month", key)
+        with_month.repartitionByRange(*count, "start_month", key)
         .write.mode("overwrite")
         .partitionBy("start_month")
         .parquet(path)
@@ -154,15 +149,15 @@ def row_key(id_col: str = "incident_id", city_col: str = "city", time_col: str =
     id_text = F.col(id_col).cast("string")
     salt = F.when(F.col(id_col).isNull(), F.lit(MISSING_PART)).otherwise(F.substring(F.md5(id_text), 1, 1))
     city = F.coalesce(F.col(city_col), F.lit(MISSING_PART))
-    start = F.coalesce(F.date_format(F.col(time_col), "yyyyMMddHHmmss"), F.lit(MISSING_PART))
+    start = F.coalesce(F.translate(format_timestamp(time_col), "- :", ""), F.lit(MISSING_PART))
     ident = F.coalesce(F.lpad(id_text, 19, "0"), F.lit(MISSING_PART))
     return F.concat_ws(ROW_KEY_SEPARATOR, salt, city, start, ident)
 
 
 def write_keyed(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Store ``df`` range-partitioned and sorted by ``row_key``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, "row_key").sortWithinPartitions("row_key").write.mode("overwrite").parquet(path)
+    count = [partitions] if partitions else []
+    df.repartitionByRange(*count, "row_key").sortWithinPartitions("row_key").write.mode("overwrite").parquet(path)
 
 
 def key_ranges(city: str, start: datetime, until: datetime) -> list[tuple[str, str]]:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.functions.severity import crime_severity
-from blotter.functions.timestamps import hour_start
+from blotter.functions.timestamps import hour_start, seconds_between
 from blotter.operators import cleaning
 from blotter.operators.updates import ARRIVAL_ORDER, clean_update_rows, first_arrivals, new_incidents
 
@@ -83,7 +83,7 @@ def counted_rows(rows: DataFrame) -> DataFrame:
     with_hour = rows.where(F.col(ID).isNotNull() & F.col("start_date_time").isNotNull()).withColumn(
         "hour_start", hour_start("start_date_time")
     )
-    lag = F.timestamp_diff("SECOND", F.col("hour_start"), F.col("received_at"))
+    lag = seconds_between("received_at", "hour_start")
     return with_hour.where(lag <= LATE_LIMIT_SECONDS)
 
 

@@ -41,8 +41,12 @@ def test_publish_retry_replaces_only_its_version(spark, sf0001):
     assert [(r.version_id, r.row_count) for r in log] == [(31, 2), (32, 1)]
     stored = versions.published(spark, db, "demo_result").orderBy("k").collect()
     assert [(r.k, r.n, r.version_id) for r in stored] == [("a", 1, 31), ("b", 2, 31), ("c", 3, 32)]
-    with pytest.raises(ValueError):
-        versions.publish(spark, again, db, "demo_result", WHEN, version=31)
+    # A retry of a logged version replaces its rows and leaves one log entry with their count.
+    assert versions.publish(spark, again, db, "demo_result", WHEN, version=31) == 31
+    log = spark.table(versions.log_table(db)).where(F.col("version_id") == 31).collect()
+    assert [r.row_count for r in log] == [1]
+    stored = versions.published(spark, db, "demo_result").where("version_id = 31").collect()
+    assert [(r.k, r.n) for r in stored] == [("c", 3)]
 
 
 def test_unlogged_results_are_invisible(spark):
@@ -190,3 +194,10 @@ def test_hot_blocks_meet_thresholds(spark, sf001):
     got = {r.block_address: r.estimated_incidents for r in approx.approx_hot_blocks(spark, sf001).collect()}
     assert {b for b, c in true.items() if c >= 0.001 * n} <= set(got)
     assert all(true[b] >= 0.0009 * n and abs(got[b] - true[b]) <= 0.0001 * n for b in got)
+
+
+def test_sql_file_reports_the_statement_that_fails_at_run_time(spark, tmp_path):
+    script = tmp_path / "batch.sql"
+    script.write_text("SELECT ';' AS a; -- first; of three\nSELECT CAST('x' AS INT);\nSELECT 3")
+    row = versions.run_file(spark, str(script)).first()
+    assert (row.status, row.failed_statement, row.statement) == ("failed", 2, "SELECT CAST('x' AS INT)")

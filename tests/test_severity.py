@@ -69,9 +69,8 @@ NAMES = [("Armed Robbery",), ("Car Theft",), ("Arson",), ("Tax",), ("quiet",), (
 WANTED = {"Armed Robbery": "VIOLENT", "Car Theft": "PROPERTY", "Arson": "PROPERTY", "Tax": "MINOR", "quiet": "OTHER", None: "OTHER", "": "OTHER", "Simple ASSAULT": "VIOLENT"}
 
 
-@pytest.mark.parametrize("max_rules", [2000, 0])
 @pytest.mark.parametrize("keyword_case", [str.lower, str.upper])
-def test_rule_sets_by_expression_and_by_join(spark, max_rules, keyword_case):
+def test_rule_sets_label_names(spark, keyword_case):
     df = spark.createDataFrame(NAMES, "name string")
-    out = label_names(df, "name", _rules(spark, keyword_case), "demo", "label", max_expression_rules=max_rules)
+    out = label_names(df, "name", _rules(spark, keyword_case), "demo", "label")
     assert {r.name: r.label for r in out.collect()} == WANTED

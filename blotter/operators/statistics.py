@@ -617,3 +617,47 @@ def place_severity_mix(clean: DataFrame) -> DataFrame:
     return pairs.withColumn("category_total", F.sum("incidents").over(w).cast("bigint")).withColumn(
         "share", F.col("incidents") / F.col("category_total")
     )
+
+
+def beat_year_over_year(clean: DataFrame) -> DataFrame:
+    """Yearly incidents per police beat (null is a beat of its own) with the relative change from the year before."""
+    counts = (
+        clean.where(F.col("start_date_time").isNotNull())
+        .groupBy("beat", F.year("start_date_time").alias("year"))
+        .agg(F.count(F.lit(1)).alias("incidents"))
+    )
+    years = Window.partitionBy("beat").orderBy("year")
+    follows = F.lag("year").over(years) == F.col("year") - 1
+    before = F.when(follows, F.lag("incidents").over(years)).otherwise(F.lit(0)).cast("bigint")
+    return counts.withColumn("prev_year_incidents", before).withColumn(
+        "pct_change",
+        F.when(
+            F.col("prev_year_incidents") != 0,
+            (F.col("incidents") - F.col("prev_year_incidents")) / F.col("prev_year_incidents"),
+        ),
+    )
+
+
+def victims_by_place_category(clean: DataFrame) -> DataFrame:
+    """Incidents, those with victims, and victims per place category and severity.
+
+    Counted per offence name first, so each name is classified once per category.
+    """
+    names = (
+        clean.withColumn("_victims", to_whole_number("victims"))
+        .groupBy(F.substring_index(F.col("place"), PLACE_SEPARATOR, 1).alias("place_category"), "crime_name1")
+        .agg(
+            F.count(F.lit(1)).alias("_incidents"),
+            F.count_if(F.col("_victims") >= 1).alias("_with_victims"),
+            F.sum("_victims").alias("_total"),
+        )
+    )
+    return (
+        with_severity(names)
+        .groupBy("place_category", SEVERITY)
+        .agg(
+            F.sum("_incidents").alias("incidents"),
+            F.sum("_with_victims").alias("incidents_with_victims"),
+            F.sum("_total").alias("victims_total"),
+        )
+    )

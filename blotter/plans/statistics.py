@@ -162,3 +162,13 @@ def late_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Severity mix per place category (street, residence, retail, ...)."""
     return stats.place_severity_mix(clean_reports(spark, data_dir))
+
+
+def beat_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly incidents per police beat with the change from the year before, to find rising beats."""
+    return stats.beat_year_over_year(clean_reports(spark, data_dir))
+
+
+def victims_by_place_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per place category and severity, to show where people come to harm."""
+    return stats.victims_by_place_category(clean_reports(spark, data_dir))

@@ -11,44 +11,66 @@ daylight saving skips.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 RAW_LAYOUT = "MM/dd/yyyy hh:mm:ss a"
 CLEAN_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
-# Two-digit month and day, four-digit year, two-digit 12-hour clock,
-# minute and second, then AM or PM, separated by single spaces.
-RAW_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (0[1-9]|1[0-2]):([0-5]\d):([0-5]\d) (AM|PM)\z"
-CLEAN_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d)\z"
+# The fixed-width parts that a layout may have, each with the text it matches.
+LAYOUT_PARTS = {
+    "yyyy": r"\d{4}",
+    "MM": r"\d{2}",
+    "dd": r"\d{2}",
+    "HH": r"(?:[01]\d|2[0-3])",
+    "hh": r"(?:0[1-9]|1[0-2])",
+    "mm": r"[0-5]\d",
+    "ss": r"[0-5]\d",
+    "a": "(?:AM|PM)",
+}
 
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _digits(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
-
-
-def parse_raw_timestamp(col: Column | str) -> Column:
-    """Parse ``MM/dd/yyyy hh:mm:ss a`` text to ``timestamp_ntz``; otherwise null.
+def parse_timestamp(col: Column | str, layout: str) -> Column:
+    """Parse text in ``layout`` to ``timestamp_ntz``; text in any other form is null.
 
-    12 AM is hour 0 and 12 PM hour 12. The layout is fixed-width, so once the
-    pattern matches, each part is read at its fixed position.
+    A layout consists of LAYOUT_PARTS, each at most once, and separators that
+    aren't letters. It needs a date and a time of day: ``HH``, or ``hh`` with
+    ``a``, where 12 AM is hour 0 and 12 PM hour 12. Seconds and minutes may be
+    left out. All parts have a fixed width, so once the pattern matches, each
+    is read at its position.
     """
     c = _col(col)
-    hour12 = _digits(c, 12, 2) % 12
-    is_pm = F.substring(c, 21, 2) == "PM"
-    value = F.try_make_timestamp_ntz(
-        _digits(c, 7, 4),
-        _digits(c, 1, 2),
-        _digits(c, 4, 2),
-        F.when(is_pm, hour12 + 12).otherwise(hour12),
-        _digits(c, 15, 2),
-        _digits(c, 18, 2),
-    )
-    return F.when(c.rlike(RAW_PATTERN), value)
+    pattern, places, position = "", {}, 1
+    for part in re.findall("[A-Za-z]+|[^A-Za-z]", layout):
+        if part.isalpha():
+            if part not in LAYOUT_PARTS or part in places:
+                raise ValueError(f"time layout {layout!r} has an unknown or repeated part {part!r}")
+            places[part] = (position, 2 if part == "a" else len(part))
+        pattern += LAYOUT_PARTS.get(part) or re.escape(part)
+        position += places[part][1] if part.isalpha() else 1
+    if not {"yyyy", "MM", "dd"} <= places.keys() or not ("HH" in places or {"hh", "a"} <= places.keys()):
+        raise ValueError(f"time layout {layout!r} needs yyyy, MM, dd and either HH or hh with a")
+
+    def number(part: str) -> Column:
+        return F.substring(c, *places[part]).cast("int") if part in places else F.lit(0)
+
+    if "HH" in places:
+        hour = number("HH")
+    else:
+        hour = number("hh") % 12 + F.when(F.substring(c, *places["a"]) == "PM", 12).otherwise(0)
+    value = F.try_make_timestamp_ntz(number("yyyy"), number("MM"), number("dd"), hour, number("mm"), number("ss"))
+    return F.when(c.rlike(rf"^{pattern}\z"), value)
+
+
+def parse_raw_timestamp(col: Column | str, layout: str = RAW_LAYOUT) -> Column:
+    """Parse an export's times, by default in the layout ``MM/dd/yyyy hh:mm:ss a``."""
+    return parse_timestamp(col, layout)
 
 
 def format_timestamp(col: Column | str) -> Column:
@@ -58,11 +80,7 @@ def format_timestamp(col: Column | str) -> Column:
 
 def parse_clean_timestamp(col: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` text back as the same wall-clock ``timestamp_ntz``."""
-    c = _col(col)
-    value = F.try_make_timestamp_ntz(
-        _digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2), _digits(c, 12, 2), _digits(c, 15, 2), _digits(c, 18, 2)
-    )
-    return F.when(c.rlike(CLEAN_PATTERN), value)
+    return parse_timestamp(col, CLEAN_LAYOUT)
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

@@ -136,9 +136,7 @@ def duplicate_incident_report(tokenised: DataFrame) -> DataFrame:
 def correction_field_diffs(tokenised: DataFrame) -> DataFrame:
     """Per re-sent incident id and column, how many later records differ from the kept one."""
     typed = cleaning.cast_id(tokenised).where(F.col(cleaning.ID).isNotNull())
-    repeated = typed.groupBy(cleaning.ID).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(cleaning.ID)
-    kept = cleaning.keep_first(typed, [cleaning.ID], ORDER).join(repeated, cleaning.ID, "left_semi")
-    kept = kept.select(
+    kept = cleaning.keep_first(typed, [cleaning.ID], ORDER).select(
         F.col(cleaning.ID).alias("_kid"),
         F.struct(*ORDER).alias("_kpos"),
         *[F.col(c).alias(f"_k_{c}") for c in COMPARED_COLUMNS],

@@ -193,19 +193,24 @@ def table_join(clean: DataFrame, offence_codes: DataFrame, districts: DataFrame)
 
 BUSY_SEVERE_CITIES_SQL = """
 SELECT c.city,
-       count(*) AS incidents,
-       (SELECT count(*) / count(DISTINCT city) FROM {incidents}) AS mean_city_incidents
-FROM {incidents} c
-WHERE c.city IN (SELECT city FROM {incidents} WHERE severity = 'SEVERE')
+       sum(c.incidents) AS incidents,
+       (SELECT sum(incidents) / count(DISTINCT city) FROM {cities}) AS mean_city_incidents
+FROM {cities} c
+WHERE c.city IN (SELECT city FROM {cities} WHERE is_severe AND incidents > 0)
 GROUP BY c.city
-HAVING count(*) > (SELECT count(*) / count(DISTINCT city) FROM {incidents})
+HAVING sum(c.incidents) > (SELECT sum(incidents) / count(DISTINCT city) FROM {cities})
 """
 
 
 def busy_severe_cities(spark: SparkSession, clean: DataFrame) -> DataFrame:
-    """Cities with a SEVERE incident and more incidents than the mean per city (SQL subqueries)."""
-    incidents = with_severity(clean).select("city", SEVERITY)
-    return spark.sql(BUSY_SEVERE_CITIES_SQL, incidents=incidents)
+    """Cities with a SEVERE incident and more incidents than the mean per city (SQL subqueries).
+
+    The subqueries run on counts per city and severity. All need the same
+    columns of the incidents, so Spark cleans once and reuses that shuffle.
+    """
+    is_severe = (F.col(SEVERITY) == "SEVERE").alias("is_severe")
+    cities = with_severity(clean).groupBy("city", is_severe).agg(F.count("*").alias("incidents"))
+    return spark.sql(BUSY_SEVERE_CITIES_SQL, cities=cities)
 
 
 def builtin_functions(clean: DataFrame) -> DataFrame:
@@ -443,29 +448,28 @@ def validity_by_agency(clean: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_calendar(spark: SparkSession, clean: DataFrame) -> DataFrame:
+def daily_counts_calendar(clean: DataFrame) -> DataFrame:
     """Incidents and SEVERE incidents for every day from the first to the last start date.
 
-    The calendar is generated from the data's own date range (one row per
-    calendar day, so its size is bounded by the calendar, not by the number
-    of incidents) without a driver round trip, then left-joined to the daily
-    counts.
+    Each day with incidents also yields the empty days up to the next one, so
+    the incidents are read once and no calendar is joined. The window that
+    finds the next day runs over the daily counts: one row per calendar day,
+    however many incidents there are.
     """
     daily = (
         with_severity(clean)
         .where(F.col("start_date_time").isNotNull())
-        .groupBy(F.to_date("start_date_time").alias("day"))
+        .groupBy(F.to_date("start_date_time").alias("first"))
         .agg(F.count(F.lit(1)).alias("incidents"), F.count_if(F.col(SEVERITY) == "SEVERE").alias("severe"))
     )
-    epoch = F.lit("1970-01-01").cast("date")
-    bounds = daily.agg(
-        F.min(F.datediff("day", epoch)).alias("lo"), F.max(F.datediff("day", epoch)).alias("hi")
-    )
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("n")).select(F.date_add(epoch, "n").alias("day"))
-    return calendar.join(daily, "day", "left").select(
+    following = F.lead("first").over(Window.orderBy("first"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("first"))
+    days = daily.withColumn("last", last).select("*", F.explode(F.sequence("first", "last")).alias("day"))
+    counted = F.col("day") == F.col("first")
+    return days.select(
         "day",
-        F.coalesce("incidents", F.lit(0)).cast("bigint").alias("incidents"),
-        F.coalesce("severe", F.lit(0)).cast("bigint").alias("severe"),
+        F.when(counted, F.col("incidents")).otherwise(0).alias("incidents"),
+        F.when(counted, F.col("severe")).otherwise(0).alias("severe"),
     )
 
 

@@ -119,7 +119,7 @@ def validity_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_counts_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily incidents for every day of the data's date range."""
-    return stats.daily_counts_calendar(spark, clean_reports(spark, data_dir))
+    return stats.daily_counts_calendar(clean_reports(spark, data_dir))
 
 
 def district_response_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,10 @@ INCIDENT_TABLE = "crime_incidents"
 OFFENCE_TABLE = "incident_offences"
 LOCATION_TABLE = "incident_locations"
 
+# Bucket counts follow the number of incidents, within what Spark accepts by default.
+ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+
 # Months read back from the month-partitioned table by default.
 DEFAULT_MONTHS = ("2019-03", "2023-12")
 # City and half-open start range answered from the keyed table by default.
@@ -103,7 +107,6 @@ def _bucketed_parts(
     checkpointed to the shared folder, so the second write does not clean
     again.
     """
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if clean is None:
         shared_dir(spark)
         clean = (
@@ -111,6 +114,7 @@ def _bucketed_parts(
             .select("incident_id", "offence_code", "crime_name1", "latitude", "longitude", "city", "state")
             .checkpoint(eager=True)
         )
+    n = buckets or min(max(clean.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
     offences = warehouse.write_bucketed(
         clean.select("incident_id", "offence_code", "crime_name1"), DATABASE, OFFENCE_TABLE, "incident_id", n
     )

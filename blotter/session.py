@@ -58,6 +58,11 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a lasting table or database, in the warehouse rather than among checkpoints."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -38,14 +38,14 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
     header raises an error when read, and so does a file whose header differs
     from the others'.
     """
-    # Field counts are only checked when the parser sees every column.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("quote", '"')
         .option("multiLine", multiline)
         .option("mode", "FAILFAST")
+        # Field counts are only checked when the parser sees every column.
+        .option("columnPruning", False)
         .option("enforceSchema", False)
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.timestamps import format_timestamp, month_label
-from blotter.session import run_dir
+from blotter.session import table_dir
 
 
 def _quote(name: str) -> str:
@@ -34,9 +34,9 @@ def _sql_string(text: str) -> str:
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
-    """Create ``database`` if missing, located in a fresh folder of the shared area."""
+    """Create ``database`` if missing, located in a fresh folder of the warehouse."""
     if not spark.catalog.databaseExists(database):
-        location = run_dir(spark, f"db-{database}")
+        location = table_dir(spark, database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_sql_string(location)}")
 
 
@@ -57,14 +57,27 @@ def dictionary_columns(dictionary: DataFrame, table: str) -> list[tuple[str, str
 def create_typed_table(
     spark: SparkSession, database: str, table: str, columns: Sequence[tuple[str, str, str | None]]
 ) -> str:
-    """Create ``database.table`` with the given names, types and comments if it is missing."""
+    """Create ``database.table`` with the given names, types and comments.
+
+    A table that has just these columns is kept. One with other columns, or
+    the same in another order, is replaced in the catalog; its files stay
+    where they are, since every table made here has a folder of its own.
+    """
     ensure_database(spark, database)
     full = f"{_quote(database)}.{_quote(table)}"
     cols = ", ".join(
         f"{_quote(name)} {dtype}" + (f" COMMENT {_sql_string(meaning)}" if meaning else "")
         for name, dtype, meaning in columns
     )
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet")
+    if spark.catalog.tableExists(full):
+        wanted = spark.sql(f"SELECT {', '.join(f'CAST(NULL AS {dtype})' for _, dtype, _ in columns)}").schema
+        stored = [(f.name, f.dataType, f.metadata.get("comment")) for f in spark.table(full).schema]
+        if stored == [(name, f.dataType, meaning or None) for (name, _, meaning), f in zip(columns, wanted)]:
+            return full
+        if spark.catalog.getTable(full).tableType != "EXTERNAL":
+            raise ValueError(f"{full} has other columns, and dropping it would delete its files")
+        spark.sql(f"DROP TABLE {full}")
+    spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION {_sql_string(table_dir(spark, table))}")
     return full
 
 

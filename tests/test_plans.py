@@ -24,6 +24,27 @@ def test_cleaning_has_one_exchange_and_no_python(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
+def id_shuffles(df) -> int:
+    """How often the executed plan really shuffles records by incident id."""
+    df.collect()
+    made = re.findall(
+        r"ShuffleQueryStage \d+\n[^\n]*\+- Exchange hashpartitioning\(incident_id[^\n]*plan_id=(\d+)", planned(df)
+    )
+    return len(set(made))
+
+
+def test_subqueries_and_calendar_clean_once(spark, sf0001):
+    assert id_shuffles(statistics.busy_severe_cities(spark, sf0001)) == 1
+    assert id_shuffles(statistics.daily_counts_calendar(spark, sf0001)) == 1
+
+
+def test_corrections_read_the_records_twice_at_most(spark, sf0001):
+    from blotter.plans import quality
+
+    plan = planned(quality.correction_field_diffs(spark, sf0001))
+    assert plan.count("FileScan parquet") == 2
+
+
 def test_statistics_read_only_needed_columns(spark, sf0001):
     plan = planned(statistics.severity_mix_by_city(spark, sf0001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "incident_reports" in line]

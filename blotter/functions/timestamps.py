@@ -12,6 +12,7 @@ daylight saving skips.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from pyspark.sql import functions as F
 RAW_LAYOUT = "MM/dd/yyyy hh:mm:ss a"
 CLEAN_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
-# The fixed-width parts that a layout may have, each with the text it matches.
+# The parts that a layout may have, each with the text it matches.
 LAYOUT_PARTS = {
     "yyyy": r"\d{4}",
     "MM": r"\d{2}",
+    "M": r"\d{1,2}",
     "dd": r"\d{2}",
+    "d": r"\d{1,2}",
     "HH": r"(?:[01]\d|2[0-3])",
     "hh": r"(?:0[1-9]|1[0-2])",
     "mm": r"[0-5]\d",
@@ -42,8 +45,8 @@ def parse_timestamp(col: Column | str, layout: str) -> Column:
     A layout consists of LAYOUT_PARTS, each at most once, and separators that
     aren't letters. It needs a date and a time of day: ``HH``, or ``hh`` with
     ``a``, where 12 AM is hour 0 and 12 PM hour 12. Seconds and minutes may be
-    left out. All parts have a fixed width, so once the pattern matches, each
-    is read at its position.
+    left out. ``M`` and ``d`` are one or two digits; without them every part
+    has a fixed place, and is cut from there rather than searched again.
     """
     c = _col(col)
     pattern, places, position = "", {}, 1
@@ -52,20 +55,35 @@ def parse_timestamp(col: Column | str, layout: str) -> Column:
             if part not in LAYOUT_PARTS or part in places:
                 raise ValueError(f"time layout {layout!r} has an unknown or repeated part {part!r}")
             places[part] = (position, 2 if part == "a" else len(part))
-        pattern += LAYOUT_PARTS.get(part) or re.escape(part)
+            pattern += f"({LAYOUT_PARTS[part]})"
+        else:
+            pattern += re.escape(part)
         position += places[part][1] if part.isalpha() else 1
-    if not {"yyyy", "MM", "dd"} <= places.keys() or not ("HH" in places or {"hh", "a"} <= places.keys()):
-        raise ValueError(f"time layout {layout!r} needs yyyy, MM, dd and either HH or hh with a")
+    month, day = ("M" if "M" in places else "MM"), ("d" if "d" in places else "dd")
+    if not {"yyyy", month, day} <= places.keys() or not ("HH" in places or {"hh", "a"} <= places.keys()):
+        raise ValueError(f"time layout {layout!r} needs a year, month and day, and either HH or hh with a")
+    pattern = rf"^{pattern}\z"
+    fixed = not {"M", "d"} & places.keys()
+
+    def text(part: str) -> Column:
+        if fixed:
+            return F.substring(c, *places[part])
+        return F.regexp_extract(c, pattern, list(places).index(part) + 1)
 
     def number(part: str) -> Column:
-        return F.substring(c, *places[part]).cast("int") if part in places else F.lit(0)
+        return text(part).cast("int") if part in places else F.lit(0)
 
     if "HH" in places:
         hour = number("HH")
     else:
-        hour = number("hh") % 12 + F.when(F.substring(c, *places["a"]) == "PM", 12).otherwise(0)
-    value = F.try_make_timestamp_ntz(number("yyyy"), number("MM"), number("dd"), hour, number("mm"), number("ss"))
-    return F.when(c.rlike(rf"^{pattern}\z"), value)
+        hour = number("hh") % 12 + F.when(text("a") == "PM", 12).otherwise(0)
+    value = F.try_make_timestamp_ntz(number("yyyy"), number(month), number(day), hour, number("mm"), number("ss"))
+    return F.when(c.rlike(pattern), value)
+
+
+def parse_first_layout(col: Column | str, layouts: Sequence[str]) -> Column:
+    """Parse text by the first of ``layouts`` in which it is a real date and time."""
+    return F.coalesce(*[parse_timestamp(col, layout) for layout in layouts])
 
 
 def parse_raw_timestamp(col: Column | str, layout: str = RAW_LAYOUT) -> Column:

@@ -7,10 +7,13 @@ compares the results; they are checks, never part of a Spark plan.
 
 from __future__ import annotations
 
-from blotter.functions.text import NA_TOKENS
 from blotter.operators.cleaning import RECORD_COLUMNS
 
-_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+# Texts that stand for a missing value.
+_TOKENS = (
+    "'', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', "
+    "'<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'"
+)
 # Unicode white space and U+001C..U+001F, as stripped from city text.
 _WS = r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _RAW_TS = r"\d{2}/\d{2}/\d{4} (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d (AM|PM)"
@@ -83,14 +86,17 @@ clean AS (
 """
 
 
-def severity_case(col: str) -> str:
-    from blotter.functions.severity import SEVERITY_TIERS, UNKNOWN
+# Words that decide the severity of an offence name; the first label with a word in it holds.
+_SEVERITY_WORDS = {
+    "SEVERE": "homicide|murder|manslaughter|rape|sexual assault|robbery|armed robbery|aggravated assault|kidnapping|abduction",
+    "MODERATE": "burglary|theft|larceny|auto theft|motor vehicle theft|arson|vandalism|criminal mischief|drug|narcotic|weapon",
+    "MINOR": "trespassing|disorderly conduct|loitering|public intoxication|traffic|driving under the influence|dui|misdemeanor",
+}
 
-    branches = []
-    for label, words in SEVERITY_TIERS:
-        test = " OR ".join(f"contains(lower({col}), '{w}')" for w in words)
-        branches.append(f"WHEN {test} THEN '{label}'")
-    return f"CASE WHEN {col} IS NULL THEN '{UNKNOWN}' " + " ".join(branches) + f" ELSE '{UNKNOWN}' END"
+
+def severity_case(col: str) -> str:
+    tests = " ".join(f"WHEN regexp_matches(lower({col}), '{words}') THEN '{label}'" for label, words in _SEVERITY_WORDS.items())
+    return f"CASE {tests} ELSE 'UNKNOWN' END"
 
 
 SEVERITY_CTE = f"sev AS (SELECT *, {severity_case('crime_name1')} AS severity FROM clean)"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.severity import contains_any, crime_severity, register_functions
 from blotter.functions.text import strip_unicode, title_case
+from blotter.functions.timestamps import parse_first_layout
 from blotter.operators import cleaning
 from blotter.operators.classify import label_names
 from blotter.plans.common import clean_reports, tokenised_reports
@@ -24,6 +25,8 @@ ORDER = list(cleaning.FILE_ORDER)
 WATCH_WORDS = ("robbery", "sexual assault", "theft")
 # The custom rule set applied by default.
 DEFAULT_RULE_SET = "harm_tiers"
+# Layouts in which exports are known to write times, the usual one first.
+MIXED_LAYOUTS = ("MM/dd/yyyy hh:mm:ss a", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy HH:mm")
 
 
 def clean_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,12 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.parse_times(df)
 
 
+def parse_timestamps_by_layout(spark: SparkSession, data_dir: str, layouts: Sequence[str] = MIXED_LAYOUTS) -> DataFrame:
+    """The three raw times parsed by the first layout that fits, for exports in mixed layouts."""
+    df = tokenised_reports(spark, data_dir).select(*ORDER, *cleaning.TIME_COLUMNS)
+    return df.withColumns({name: parse_first_layout(name, layouts) for name in cleaning.TIME_COLUMNS})
+
+
 def format_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed times rendered as ``yyyy-MM-dd HH:mm:ss`` text."""
     return cleaning.format_times(parse_timestamps(spark, data_dir))

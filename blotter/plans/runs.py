@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.functions.severity import register_functions
+from blotter.functions.timestamps import month_label
 from blotter.operators import statistics as stats
+from blotter.operators.updates import apply_deliveries, clean_update_rows, month_filter, refreshed_months
 from blotter.plans import warehouse as warehouse_jobs
 from blotter.plans.common import clean_reports
 from blotter.session import run_dir
 from blotter.sources import versions
 from blotter.sources.tables import read_table
+from blotter.sources.warehouse import write_month_partitioned
 
 # The statistics of one batch run, in run order.
 BATCH_ANALYSES = (
@@ -110,6 +115,50 @@ def run_statistics_batch(
     return versions.latest_versions(spark.table(versions.log_table(database)), 10)
 
 
+def refresh_monthly_statistics(
+    spark: SparkSession,
+    data_dir: str,
+    statistic: Callable[[DataFrame], DataFrame] = stats.severity_by_district_month,
+    created_at: datetime | None = None,
+) -> DataFrame:
+    """Publish a monthly statistic, apply all deliveries, publish it anew and return what changed.
+
+    ``statistic`` counts ``incidents`` per ``month`` and other dates or texts,
+    each month on its own. Only months that deliveries touch are computed again; the others
+    are taken from the version before, which stays readable.
+    """
+    database, name = _run_database(), statistic.__name__
+    created_at = created_at or _now()
+    versions.create_log(spark, database, read_table(spark, data_dir, "analysis_versions"))
+    path = run_dir(spark, "refreshed-incidents")
+    schema = write_month_partitioned(clean_reports(spark, data_dir), path).schema
+    stored = spark.read.schema(schema).parquet(path)
+    before = versions.publish(spark, statistic(stored), database, name, created_at)
+
+    deliveries = read_table(spark, data_dir, "incident_updates")
+    touched = [row[0] for row in refreshed_months(clean_update_rows(deliveries)).select("start_month").distinct().collect()]
+    updated = apply_deliveries(path, deliveries, schema)
+    old = versions.published(spark, database, name).where(F.col("version_id") == before).drop("version_id")
+    untouched = old.where(~F.coalesce(month_filter(month_label("month"), touched), F.lit(False)))
+    # Written first, since a table can't be read while one of its versions is stored.
+    result_path = run_dir(spark, "refreshed-statistic")
+    statistic(updated.where(month_filter("start_month", touched))).unionByName(untouched).write.parquet(result_path)
+    after = versions.publish(spark, spark.read.parquet(result_path), database, name, created_at)
+
+    both = versions.published(spark, database, name).where(F.col("version_id").isin(before, after))
+    groups = [name for name, kind in both.dtypes if kind in ("string", "date")]
+
+    def incidents(version: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("version_id") == version, F.col("incidents"))), F.lit(0))
+
+    return (
+        both.groupBy(*groups)
+        .agg(incidents(before).alias("old_incidents"), incidents(after).alias("new_incidents"))
+        .withColumn("change", F.col("new_incidents") - F.col("old_incidents"))
+        .where("change <> 0")
+    )
+
+
 def sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a SQL script over the warehouse tables and report success or the failing statement.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.session import shared_dir
@@ -136,29 +136,67 @@ def split_statements(script: str) -> list[str]:
     return [statement.strip() for statement in statements if statement.strip()]
 
 
-def run_file(spark: SparkSession, path: str) -> DataFrame:
-    """Run a SQL file, from any storage Spark reads, as one batch; see ``run_script``."""
+def read_statements(spark: SparkSession, path: str) -> list[str]:
+    """The statements of a SQL file on any storage that Spark reads."""
     script = spark.read.text(path, wholetext=True).first()
-    return run_script(spark, split_statements(script[0] if script else ""))
+    return split_statements(script[0] if script else "")
 
 
-def run_script(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
-    """Run statements in order; stops at the first failure, of whatever kind.
+def run_file(spark: SparkSession, path: str) -> DataFrame:
+    """Run a SQL file as one batch; see ``run_script``."""
+    return run_script(spark, read_statements(spark, path))
 
-    Returns one row: status ('success' or 'failed'), the 1-based number of the
-    failing statement (null on success), its text, and the error message.
-    Statements already run before a failure keep their effect.
+
+def _run_statement(spark: SparkSession, statement: str) -> int | None:
+    """Run a statement to its last row; returns the rows of a query, and None for other statements."""
+    result = spark.sql(statement.strip().rstrip(";"))
+    if not result.columns:
+        return None
+    # Names may repeat in a query's result, but not in what is written.
+    result = result.toDF(*[f"c{i}" for i in range(len(result.columns))])
+    rows = Observation()
+    result.observe(rows, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    return rows.get.get("rows", 0)
+
+
+def run_statements(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
+    """Run statements in order up to the first failure and report on each.
+
+    One row per statement: (statement_no, status, row_count, error), with
+    status 'succeeded', 'failed' or 'not_run'. What ran before a failure
+    keeps its effect. See ``require_success`` for turning a failure into an error.
     """
-    outcome = ("success", None, None, None)
+    report, failed = [], False
     for number, statement in enumerate(statements, start=1):
-        text = statement.strip().rstrip(";")
+        if failed:
+            report.append((number, "not_run", None, None))
+            continue
         try:
-            result = spark.sql(text)
-            if result.columns:  # a query, which hasn't run yet
-                result.write.format("noop").mode("overwrite").save()
+            report.append((number, "succeeded", _run_statement(spark, statement), None))
         except PySparkException as error:
-            outcome = ("failed", number, text, str(error).split("\n")[0])
-            break
+            failed = True
+            report.append((number, "failed", None, str(error).split("\n")[0]))
+    return spark.createDataFrame(report, "statement_no int, status string, row_count bigint, error string")
+
+
+def require_success(report: DataFrame) -> None:
+    """Raise an error if a statement of ``run_statements`` failed."""
+    failure = report.where("status = 'failed'").first()
+    if failure:
+        raise RuntimeError(f"statement {failure['statement_no']} failed: {failure['error']}")
+
+
+def run_script(spark: SparkSession, statements: Sequence[str]) -> DataFrame:
+    """Run statements in order and sum the batch up in one row.
+
+    The row has status ('success' or 'failed'), the 1-based number of the
+    failing statement (null on success), its text, and the error message.
+    """
+    failure = run_statements(spark, statements).where("status = 'failed'").first()
+    outcome = ("success", None, None, None)
+    if failure:
+        number = failure["statement_no"]
+        outcome = ("failed", number, statements[number - 1].strip().rstrip(";"), failure["error"])
     return spark.createDataFrame(
         [outcome], "status string, failed_statement int, statement string, message string"
     )

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over delivered incident updates.
 
-Deliveries land as Parquet files in a folder (one sub-folder per delivery,
-matched by a glob). Each job reads them as a file stream, one delivery per
-micro-batch by default, in file arrival order, and keeps its progress in a
-checkpoint folder, so a stopped job resumes where it left off.
+A delivery lands as a folder of Parquet files and is announced, once complete,
+by a small text file holding the folder's path. Each job streams the
+announcements, one delivery per micro-batch by default, in order of arrival,
+and keeps its progress in a checkpoint folder, so a stopped job resumes where
+it left off.
 
 Each micro-batch is processed by a ``foreachBatch`` function whose writes are
 idempotent: a batch replayed after a failure either finds its rows already in

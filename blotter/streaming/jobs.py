@@ -10,26 +10,41 @@ from pyspark.sql.types import StructType
 from blotter.functions.severity import crime_severity
 from blotter.functions.timestamps import hour_start, seconds_between
 from blotter.operators import cleaning
-from blotter.operators.updates import ARRIVAL_ORDER, clean_update_rows, first_arrivals, new_incidents
+from blotter.operators.updates import ARRIVAL_ORDER, clean_update_rows, new_incidents
 
 ID = cleaning.ID
 LATE_LIMIT_SECONDS = 7 * 86400
 
 
-def delivery_stream(
-    spark: SparkSession, landing_glob: str, schema: StructType, deliveries_per_batch: int = 1
-) -> DataFrame:
-    """Delivered rows as a stream, ``deliveries_per_batch`` files per micro-batch, oldest first."""
+def delivery_stream(spark: SparkSession, announcements: str, deliveries_per_batch: int = 1) -> DataFrame:
+    """Announced deliveries as a stream, ``deliveries_per_batch`` per micro-batch, oldest first.
+
+    A delivery may have any number of files. Once all are there, its folder is
+    announced by a text file that holds the folder's path, so a micro-batch
+    never sees half of a delivery.
+    """
     return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", deliveries_per_batch)
+        spark.readStream.option("maxFilesPerTrigger", deliveries_per_batch)
         .option("latestFirst", False)
-        .parquet(landing_glob)
+        .text(announcements)
     )
 
 
-def _start(stream: DataFrame, body, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", checkpoint).queryName(name)
+def announce_delivery(spark: SparkSession, folder: str, announcement: str) -> None:
+    """Tell the streams that the delivery in ``folder`` is complete."""
+    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(announcement)
+
+
+def _start(
+    spark: SparkSession, announcements: str, schema: StructType, body, checkpoint: str, name: str, available_now: bool
+) -> StreamingQuery:
+    def deliver(announced: DataFrame, batch_id: int) -> None:
+        folders = [row[0] for row in announced.collect()]
+        if folders:
+            body(announced.sparkSession.read.schema(schema).parquet(*folders), batch_id)
+
+    stream = delivery_stream(spark, announcements)
+    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
@@ -60,7 +75,7 @@ def ingest_batch(sink_path: str):
 
 def start_incident_ingest(
     spark: SparkSession,
-    landing_glob: str,
+    announcements: str,
     schema: StructType,
     sink_path: str,
     checkpoint: str,
@@ -70,7 +85,7 @@ def start_incident_ingest(
 
     The table must already hold the stored clean incidents.
     """
-    return _start(delivery_stream(spark, landing_glob, schema), ingest_batch(sink_path), checkpoint, "ingest", available_now)
+    return _start(spark, announcements, schema, ingest_batch(sink_path), checkpoint, "ingest", available_now)
 
 
 # Hourly district counts --------------------------------------------------------
@@ -93,9 +108,7 @@ def hourly_batch(counted_path: str):
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         eligible = counted_rows(clean_update_rows(batch))
-        first = first_arrivals(eligible)
-        seen = spark.read.schema(COUNTED_SCHEMA).parquet(counted_path).select(F.col(ID).alias("_seen"))
-        fresh = first.join(seen, F.col(ID) == F.col("_seen"), "left_anti")
+        fresh = new_incidents(spark.read.schema(COUNTED_SCHEMA).parquet(counted_path), eligible)
         fresh.select(ID, "police_district_name", "hour_start").write.mode("append").parquet(counted_path)
 
     return body
@@ -103,7 +116,7 @@ def hourly_batch(counted_path: str):
 
 def start_hourly_district_counts(
     spark: SparkSession,
-    landing_glob: str,
+    announcements: str,
     schema: StructType,
     counted_path: str,
     checkpoint: str,
@@ -111,9 +124,7 @@ def start_hourly_district_counts(
 ) -> StreamingQuery:
     """Keep the table of counted incidents (one row per id) that the hourly counts aggregate."""
     ensure_table(spark, counted_path, COUNTED_SCHEMA)
-    return _start(
-        delivery_stream(spark, landing_glob, schema), hourly_batch(counted_path), checkpoint, "hourly", available_now
-    )
+    return _start(spark, announcements, schema, hourly_batch(counted_path), checkpoint, "hourly", available_now)
 
 
 def hourly_counts(spark: SparkSession, counted_path: str) -> DataFrame:
@@ -146,17 +157,9 @@ def alerts_batch(stored_ids_path: str, arrivals_path: str, alerts_path: str):
     def body(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = clean_update_rows(batch).where(F.col(ID).isNotNull())
-        first = first_arrivals(rows)
-        stored = spark.read.parquet(stored_ids_path).select(F.col(ID).alias("_stored"))
-        earlier = (
-            spark.read.schema(ARRIVAL_SCHEMA)
-            .parquet(arrivals_path)
-            .where(F.col("epoch") < batch_id)
-            .select(F.col(ID).alias("_earlier"))
-        )
-        fresh = first.join(stored, F.col(ID) == F.col("_stored"), "left_anti").join(
-            earlier, F.col(ID) == F.col("_earlier"), "left_anti"
-        )
+        earlier = spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals_path).where(F.col("epoch") < batch_id)
+        known = spark.read.parquet(stored_ids_path).select(ID).union(earlier.select(ID))
+        fresh = new_incidents(known, rows)
         arrivals = fresh.select(
             *ALERT_COLUMNS, crime_severity("crime_name1").alias("severity"), F.lit(batch_id).cast("bigint").alias("epoch")
         ).checkpoint(eager=True)
@@ -171,7 +174,7 @@ def alerts_batch(stored_ids_path: str, arrivals_path: str, alerts_path: str):
 
 def start_severe_alerts(
     spark: SparkSession,
-    landing_glob: str,
+    announcements: str,
     schema: StructType,
     stored_ids_path: str,
     arrivals_path: str,
@@ -183,7 +186,7 @@ def start_severe_alerts(
     ensure_table(spark, arrivals_path, ARRIVAL_SCHEMA, "epoch")
     ensure_table(spark, alerts_path, ALERT_SCHEMA, "epoch")
     body = alerts_batch(stored_ids_path, arrivals_path, alerts_path)
-    return _start(delivery_stream(spark, landing_glob, schema), body, checkpoint, "severe_alerts", available_now)
+    return _start(spark, announcements, schema, body, checkpoint, "severe_alerts", available_now)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
@@ -194,6 +197,7 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 __all__ = [
     "ARRIVAL_ORDER",
     "ensure_table",
+    "announce_delivery",
     "delivery_stream",
     "start_incident_ingest",
     "start_hourly_district_counts",

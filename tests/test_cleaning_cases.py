@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import to_number
-from blotter.functions.text import NA_TOKENS, null_tokens, strip_unicode, title_case
+from blotter.functions.text import null_tokens, strip_unicode, title_case
 from blotter.functions.timestamps import parse_raw_timestamp
 from blotter.operators import cleaning
 
@@ -124,7 +124,10 @@ def test_numbers(spark, text, value):
     assert df.select(to_number("s").alias("v")).first().v == value
 
 
-@pytest.mark.parametrize("token", NA_TOKENS)
+@pytest.mark.parametrize(
+    "token",
+    ["", *"#N/A #NA -1.#IND -1.#QNAN -NaN -nan 1.#IND 1.#QNAN <NA> N/A NA NULL NaN None n/a nan null".split(), "#N/A N/A"],
+)
 def test_each_missing_token_is_null(spark, token):
     df = spark.createDataFrame([(token,)], "s string")
     assert df.select(null_tokens("s").alias("v")).first().v is None

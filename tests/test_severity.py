@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.functions.severity import SEVERITY_TIERS, crime_severity, register_functions
+from blotter.functions.severity import crime_severity, register_functions
 from blotter.operators.classify import label_names
 
 CASES = [
@@ -24,7 +24,12 @@ CASES = [
     ("Trespass", "UNKNOWN"),
     ("Driving Under the Influence", "MINOR"),
 ]
-KEYWORD_CASES = [(word.upper(), label) for label, words in SEVERITY_TIERS for word in words]
+WORDS = {
+    "SEVERE": "homicide, murder, manslaughter, rape, sexual assault, robbery, armed robbery, aggravated assault, kidnapping, abduction",
+    "MODERATE": "burglary, theft, larceny, auto theft, motor vehicle theft, arson, vandalism, criminal mischief, drug, narcotic, weapon",
+    "MINOR": "trespassing, disorderly conduct, loitering, public intoxication, traffic, driving under the influence, dui, misdemeanor",
+}
+KEYWORD_CASES = [(word.upper(), label) for label, words in WORDS.items() for word in words.split(", ")]
 
 
 @pytest.mark.parametrize("name,label", CASES + KEYWORD_CASES)

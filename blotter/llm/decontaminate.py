@@ -1,13 +1,9 @@
 """Find documents that contain items of a benchmark.
 
-Each item is compared with windows of its own size. Windows and items get
-SimHash fingerprints; the fingerprints are cut into eight blocks, and items
-are indexed under every block with up to one bit changed, so all pairs within
-15 bits meet. Their exact similarity over weighted shingles decides.
-
-A window that shares no five-word shingle with any item can't be similar to
-one, so windows are only cut where a shared shingle puts an item's start.
-Everything is built-in Spark functions.
+Each item is compared with windows of its own size. A similar window shares
+most of the item's five-word shingles, in whatever order, so windows are cut
+wherever enough of them lie close together, and their exact similarity over
+weighted shingles decides. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -22,17 +18,13 @@ from blotter.llm.saved import saved
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 
-BLOCKS = 8
-# Each of the eight blocks would need two differing bits to hide a pair from the index.
-MAX_DISTANCE = 2 * BLOCKS - 1
-
 
 def with_shingles(texts: DataFrame, *ids: str) -> DataFrame:
     """The ids and the hashes of all five-word shingles of each text, in order.
 
     Words are runs of letters and digits in lower case, so punctuation and
     line breaks don't matter. Null texts and texts of fewer than five words
-    have no shingles and are left out.
+    have null shingles.
     """
     plain = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]+", " "))
 
@@ -41,7 +33,7 @@ def with_shingles(texts: DataFrame, *ids: str) -> DataFrame:
         each = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
         return F.when(F.size(words) >= SHINGLE_WORDS, each)
 
-    return texts.select(*ids, _once(F.split(plain, " "), hashed).alias("shingles")).where("shingles IS NOT NULL")
+    return texts.select(*ids, _once(F.split(plain, " "), hashed).alias("shingles"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -49,25 +41,6 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fingerprint(shingles: Column) -> Column:
-    """SimHash: a bit is set if it is set in over half of the shingles, repeats counted."""
-    none = F.lit(0).cast("bigint")
-
-    def bits(hashes: Column) -> Column:
-        def add(so_far: Column, place: Column) -> Column:
-            having = F.filter(hashes, lambda h: F.getbit(h, place) == 1)
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-            return so_far.bitwiseOR(F.when(2 * F.size(having) > F.size(hashes), bit).otherwise(none))
-
-        return F.aggregate(F.sequence(F.lit(0), F.lit(63)), none, add)
-
-    return _once(shingles, bits)
-
-
-def _blocks(value: Column) -> list[Column]:
-    return [F.shiftrightunsigned(value, 64 // BLOCKS * k).bitwiseAND(2 ** (64 // BLOCKS) - 1) for k in range(BLOCKS)]
-
-
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items inside documents: (doc_id, item_id, similarity, first_word).
 
@@ -76,74 +49,64 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     same words are one item, named by their smallest id. Items and documents
     of fewer than five words, null texts and rows without an id never match.
     """
-    items = saved(
+    items = (
         with_shingles(benchmark.where("item_id IS NOT NULL"), "item_id")
         .groupBy("shingles")
         .agg(F.min("item_id").alias("item_id"))
-        .select("item_id", "shingles", F.size("shingles").alias("length"), fingerprint(F.col("shingles")).alias("item_print")),
-        "benchmark_items",
+        .select("item_id", F.size("shingles").alias("length"), F.posexplode("shingles").alias("offset", "shingle"))
+        .groupBy("item_id", "length", "shingle")
+        .agg(F.collect_list("offset").alias("offsets"))
     )
-    windows = saved(_windows(docs.where("doc_id IS NOT NULL"), items), "benchmark_windows")
-    candidates = _within_distance(windows, items)
     return (
-        _exact_similarity(candidates, windows, items)
+        _windows(_shared_shingles(docs.where("doc_id IS NOT NULL"), saved(items, "item_shingles")))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("doc_id", "item_id")
         .agg(F.max("similarity").alias("similarity"), F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("first_word"))
     )
 
 
-def _windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Item-sized windows with their shingles and fingerprint, where a shared shingle lines up."""
-    anchors = saved(items.select("length", F.posexplode("shingles").alias("offset", "shingle")).distinct(), "anchors")
-    starts = saved(
-        with_shingles(docs, "doc_id")
-        .select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
-        .join(anchors, "shingle")
-        .select("doc_id", "length", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"))
-        .distinct(),
-        "window_starts",
-    )
-    # Only the few documents that have a window are read and cut again.
-    found = saved(starts.select("doc_id").distinct(), "window_documents")
-    again = with_shingles(docs.join(found, "doc_id", "left_semi"), "doc_id")
+def _shared_shingles(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Per text and item, ``hits``: the places in the text of all shingles that the item has too, in order.
+
+    Texts with the same doc_id are told apart by a hash of their shingles.
+    """
+    # The outer form: for the other, Spark adds a filter that computes all shingles again.
+    places = F.posexplode_outer("shingles").alias("place", "shingle")
     return (
-        starts.join(again, "doc_id")
-        .select("doc_id", "length", "start", F.slice("shingles", F.col("start") + 1, F.col("length")).alias("window"))
-        .select("*", fingerprint(F.col("window")).alias("window_print"))
+        with_shingles(docs, "doc_id")
+        .select("doc_id", F.xxhash64("shingles").alias("text_hash"), F.size("shingles").alias("text_length"), "shingles")
+        .select("doc_id", "text_hash", "text_length", places)
+        .join(items, "shingle")
+        .groupBy("doc_id", "text_hash", "text_length", "item_id", "length")
+        .agg(F.sort_array(F.collect_set(F.struct("place", "shingle", "offsets"))).alias("hits"))
     )
 
 
-def _within_distance(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of a window and an item of its size whose fingerprints differ in at most MAX_DISTANCE bits."""
-    changes = F.array(F.lit(0), *[F.lit(1 << bit) for bit in range(64 // BLOCKS)])
-    index = items.select(
-        "item_id", "length", "item_print", F.posexplode(F.array(*_blocks(F.col("item_print")))).alias("block", "value")
-    ).withColumn("value", F.explode(F.transform(changes, lambda change: F.col("value").bitwiseXOR(change))))
-    probes = windows.select(
-        "doc_id", "length", "start", "window_print",
-        F.posexplode(F.array(*_blocks(F.col("window_print")))).alias("block", "value"),
-    )
-    near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= MAX_DISTANCE
-    return probes.join(index, ["length", "block", "value"]).where(near).select("doc_id", "length", "start", "item_id").distinct()
+def _windows(shared: DataFrame) -> DataFrame:
+    """Windows that can reach MIN_SIMILARITY, with their weighted Jaccard similarity to the item.
 
-
-def _exact_similarity(candidates: DataFrame, windows: DataFrame, items: DataFrame) -> DataFrame:
-    """Weighted Jaccard similarity, a shingle's weight being how often it occurs."""
-    window = ["doc_id", "length", "start"]
-    in_window = (
-        windows.select(*window, F.size("window").alias("window_size"), F.explode("window").alias("shingle"))
-        .groupBy(*window, "window_size", "shingle")
-        .agg(F.count("*").alias("in_window"))
-    )
-    in_item = items.select("item_id", F.explode("shingles").alias("shingle")).groupBy("item_id", "shingle").agg(F.count("*").alias("in_item"))
-    shared = (
-        candidates.join(in_window, window)
-        .join(in_item, ["item_id", "shingle"])
-        .groupBy(*window, "item_id", "window_size")
-        .agg(F.sum(F.least("in_window", "in_item")).alias("shared"))
+    A shingle's weight is how often it occurs. A window that starts before a
+    shared shingle gains nothing over one that starts at it, so only those
+    are tried, and beside them the place where the item itself would start.
+    """
+    size = "least(length, text_length - {})"
+    # similarity = hits / (size + length - hits), solved for hits; rounding must not raise the number.
+    least_hits = f"int(ceil({MIN_SIMILARITY / (1 + MIN_SIMILARITY)} * (length + {size.format('hits[i].place')}) - 1e-6))"
+    full = f"filter(sequence(0, size(hits) - 1), i -> get(hits, i + {least_hits} - 1).place < hits[i].place + length)"
+    # A place has one hit at most, so all hits of a window around hit i are among its nearest.
+    near = f"transform({full}, i -> struct(hits[i] AS hit, slice(hits, greatest(i - length, 0) + 1, 2 * length) AS near))"
+    starts = "array_distinct(concat(array(hit.place), transform(hit.offsets, o -> greatest(hit.place - o, 0))))"
+    inside = "filter(near, h -> h.place >= start AND h.place < start + length)"
+    # Of equal shingles, as many count as the item has.
+    counted = "filter(inside, (h, i) -> NOT coalesce(get(inside, i - h.in_item).shingle = h.shingle, false))"
+    ids = ["doc_id", "item_id", "length", "text_length"]
+    return (
+        shared.select(*ids, F.inline(F.expr(near)))
+        .select(*ids, "near", F.explode(F.expr(starts)).alias("start"))
+        .select(*ids, "start", F.expr(f"sort_array(transform({inside}, h -> struct(h.shingle, size(h.offsets) AS in_item)))").alias("inside"))
+        .select(*ids, "start", F.expr(f"size({counted})").alias("shared"))
+        .select("doc_id", "item_id", "start", F.expr(f"shared / ({size.format('start')} + length - shared)").alias("similarity"))
     )
-    return shared.withColumn("similarity", F.col("shared") / (F.col("window_size") + F.col("length") - F.col("shared")))
 
 
 def contaminated_documents(spark, data_dir: str) -> DataFrame:

@@ -107,6 +107,15 @@ def test_benchmark_items_are_found_inside_documents(spark, docs):
     assert {r.doc_id: r.first_word for r in found} == {900: 50, 901: 10}
 
 
+def test_benchmark_items_are_found_with_their_parts_in_another_order(spark):
+    words = sentence(100, 50).split(" ")
+    turned = " ".join(words[25:] + words[:25])
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    rows = [(1, f"{sentence(7, 50)} {turned} {sentence(8, 50)}"), (2, turned), (2, sentence(9, 50)), (3, " ".join(words[25:]))]
+    found = decontaminate.find_items(spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.first_word, r.similarity) for r in found} == {(1, 50, 42 / 50), (2, 0, 42 / 50)}
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = sorted(product(range(8), repeat=3), key=lambda cell: hilbert.curve_place(cell, 3))
     assert [hilbert.curve_place(cell, 3) for cell in cells] == list(range(512))

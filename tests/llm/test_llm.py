@@ -116,6 +116,15 @@ def test_benchmark_items_are_found_with_their_parts_in_another_order(spark):
     assert {(r.doc_id, r.first_word, r.similarity) for r in found} == {(1, 50, 42 / 50), (2, 0, 42 / 50)}
 
 
+def test_edited_benchmark_items_are_found_however_their_hashes_fall(spark):
+    # With these numbers, 16 or 17 of 64 majority bits of the shingles' hashes differ after the edit.
+    texts = {k: sentence(k, 59).split(" ") for k in (344, 511, 540, 554)}
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "item_id bigint, text string")
+    edited = spark.createDataFrame([(k, " ".join([*w[:30], "changed", *w[31:]])) for k, w in texts.items()], "doc_id bigint, text string")
+    found = decontaminate.find_items(edited, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(k, k, 50 / 60) for k in texts}
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = sorted(product(range(8), repeat=3), key=lambda cell: hilbert.curve_place(cell, 3))
     assert [hilbert.curve_place(cell, 3) for cell in cells] == list(range(512))

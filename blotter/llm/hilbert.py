@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.saved import saved
+from blotter.session import run_dir
 
 SHARDS = 16
 BITS = 4
 
-# Rows of one cell are numbered in this many parts, so a cell that holds a
-# third of all rows isn't sorted by one task.
+# Cells are numbered in parts of about this fraction of all rows, so a cell that
+# holds a third of them isn't sorted by one task.
 CELL_PARTS = 256
 
 
@@ -83,33 +84,35 @@ def curve_place(coordinates: tuple[int, ...], bits: int) -> int:
 def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot``, cutting the curve into runs whose row counts differ by one at most.
 
-    ``slot`` numbers a shard's rows from 0 in curve order, rows of a cell by
-    ``doc_id``. All rows are placed; nulls, repeated ids and empty texts are
+    ``slot`` numbers a shard's rows from 0 in curve order. All rows are placed; nulls, repeated ids and empty texts are
     rows like any other. Columns named like the new ones are replaced.
     """
-    placed = with_curve_index(docs.drop("shard", "slot", "curve_index", "_part"), dimensions).withColumn(
-        "_part", F.pmod(F.xxhash64("doc_id"), F.lit(CELL_PARTS)).cast("int")
+    indexed = with_curve_index(docs.drop("shard", "slot", "curve_index"), dimensions)
+    cells = saved(indexed.groupBy("curve_index").agg(F.count("*").alias("_rows")), "cell_counts")
+    total = cells.agg(F.sum("_rows")).first()[0] or 1
+    # The number of cells is fixed, and that of parts at most CELL_PARTS higher: both tables stay small.
+    parts = cells.select("curve_index", F.expr(f"(_rows * {CELL_PARTS} + {total - 1}L) div {total}L").alias("_parts"))
+    placed = (
+        indexed.join(F.broadcast(parts), "curve_index")
+        .withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.col("_parts")))
+        .select(*indexed.columns, "_part")
     )
-    counts = saved(placed.groupBy("curve_index", "_part").agg(F.count("*").alias("_rows")), "cell_counts")
-    # Offsets in two steps: over the cells, whose number is fixed, and over the parts within a cell.
-    cells = counts.groupBy("curve_index").agg(F.sum("_rows").alias("_cell_rows"))
-    before_cell = F.sum("_cell_rows").over(Window.orderBy("curve_index")) - F.col("_cell_rows")
-    before_part = F.sum("_rows").over(Window.partitionBy("curve_index").orderBy("_part")) - F.col("_rows")
-    starts = counts.join(cells.select("curve_index", before_cell.alias("_cell_start")), "curve_index").select(
-        "curve_index", "_part", (F.col("_cell_start") + before_part).alias("_start")
-    )
-    total = counts.agg(F.sum("_rows")).first()[0] or 1
+    counts = saved(placed.groupBy("curve_index", "_part").agg(F.count("*").alias("_rows")), "part_counts")
+    before = F.sum("_rows").over(Window.orderBy("curve_index", "_part")) - F.col("_rows")
+    starts = counts.select("curve_index", "_part", before.alias("_start"))
     within = F.row_number().over(Window.partitionBy("curve_index", "_part").orderBy("doc_id")) - 1
     place = F.col("_start") + F.col("_within")
     shard = F.expr(f"(_place * {shards}) div {total}")
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    # Dealt by ranges of the curve, rows are numbered and written where they then lie: texts move once.
     return (
-        placed.withColumn("_within", within)
-        .join(starts, ["curve_index", "_part"])
+        placed.repartitionByRange("curve_index", "_part")
+        .withColumn("_within", within)
+        .join(F.broadcast(starts), ["curve_index", "_part"])
         .withColumn("_place", place)
         .withColumn("shard", shard.cast("int"))
         .withColumn("slot", F.col("_place") - first)
-        .select(*[c for c in placed.columns if c != "_part"], "shard", "slot")
+        .select(*indexed.columns, "shard", "slot")
     )
 
 
@@ -118,35 +121,30 @@ def document_dimensions() -> dict[str, Column]:
     return {"lang": text_order(F.col("lang")), "source": text_order(F.col("source")), "n_chars": F.col("n_chars").cast("bigint")}
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write documents as one folder per shard under ``path``, each in curve order."""
+def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
+    """Write documents as one folder per shard under ``path``, each in curve order, and return them as stored."""
     placed = assign_shards(docs, document_dimensions(), shards)
-    (
-        placed.repartitionByRange("shard", "slot")
-        .sortWithinPartitions("shard", "slot")
-        .write.partitionBy("shard")
-        .parquet(path)
-    )
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def shard_manifest(docs: DataFrame) -> DataFrame:
-    """Where each document goes: its size, checksum, shard and slot, without its text."""
+    """Write the shards and list what they hold: each document's size, checksum, shard and slot."""
+    stored = write_shards(docs, run_dir(docs.sparkSession, "shards"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    narrow = docs.select(
-        "doc_id", "lang", "source", "n_chars",
+    return stored.select(
+        "doc_id",
         (F.octet_length(text) + 1).cast("bigint").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-    )
-    return assign_shards(narrow, document_dimensions()).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
 def document_shards(spark, data_dir: str) -> DataFrame:
-    """The shard and slot of every document."""
+    """Shard all documents: the shard and slot of each."""
     return shard_manifest(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def sharded_documents(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The shard and slot of every given document."""
+    """Shard the given documents: the shard and slot of each."""
     return shard_manifest(docs)

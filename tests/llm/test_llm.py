@@ -140,6 +140,15 @@ def test_shards_hold_equal_counts_without_gaps(docs, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_are_written_with_their_texts(docs, texts, tmp_path, monkeypatch):
+    folder = str(tmp_path / "shards")
+    monkeypatch.setattr(hilbert, "run_dir", lambda spark, label: folder, raising=False)
+    listed = {(r.doc_id, r.shard, r.slot) for r in hilbert.shard_manifest(docs).collect()}
+    stored = docs.sparkSession.read.parquet(folder).collect()
+    assert {(r.doc_id, r.shard, r.slot) for r in stored} == listed
+    assert {r.doc_id: r.text for r in stored} == dict(enumerate(texts))
+
+
 def test_chat_round_trip_keeps_control_strings(spark):
     # Made-up turns; the texts imitate chat marks.
     rows = [

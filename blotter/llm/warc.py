@@ -31,6 +31,8 @@ from blotter.session import run_dir
 SMALLEST_SHARED_PAYLOAD = 100
 FILE_BYTES = 1 << 30
 BLOCK_CAPTURES = 300
+# Captures found are handed on in lists of about this length, however many a key has.
+FOUND_CAPTURES = 10_000
 
 _CAPTURE = "key string, file string, offset bigint, length bigint"
 _HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
@@ -154,43 +156,60 @@ class IndexFile:
         self._keys = [key for key, _, _ in self._blocks]
         self._loaded = (-1, [])
 
-    def find(self, key: str) -> list[list]:
-        """All captures of ``key``, which may run over several blocks."""
-        found = []
+    def find(self, key: str) -> Iterator[list[list]]:
+        """All captures of ``key``, which may run over several blocks, a list per block."""
         at = max(bisect_left(self._keys, key) - 1, 0)
         while at < len(self._blocks) and self._keys[at] <= key:
             if self._loaded[0] != at:
                 _, offset, length = self._blocks[at]
                 self._loaded = (at, json.loads(gzip.decompress(self._file.read_at(length, offset))))
             rows = self._loaded[1]
-            found += rows[bisect_left(rows, key, key=lambda r: r[0]) : bisect_right(rows, key, key=lambda r: r[0])]
+            yield rows[bisect_left(rows, key, key=lambda r: r[0]) : bisect_right(rows, key, key=lambda r: r[0])]
             at += 1
-        return found
 
 
 def look_up(keys: DataFrame, index: DataFrame) -> DataFrame:
     """Captures of the distinct URL keys in ``keys`` (key), searched in the files of ``index``.
 
-    Each task searches the list of index files, which has one entry for each
-    partition that the index was written from, then the files it needs.
+    The list of index files has one entry for each partition that the index
+    was written from. It tells which files may hold a key; each file is then
+    searched by one task, so the captures of a key in many files spread over
+    as many tasks.
     """
     files = sorted(tuple(row) for row in index.select("first_key", "last_key", "index_file").collect())
     last_keys = [last for _, last, _ in files]
 
-    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        name, file = None, None
+    def located(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key in batch["key"]:
                 for first, _, index_file in files[bisect_left(last_keys, key) :]:
                     if first > key:
                         break
-                    if index_file != name:
-                        name, file = index_file, IndexFile(index_file)
-                    rows += file.find(key)
-            yield pd.DataFrame(rows, columns=["key", "file", "offset", "length"])
+                    rows.append((key, index_file))
+            yield pd.DataFrame(rows, columns=["key", "index_file"])
 
-    return keys.distinct().repartitionByRange("key").sortWithinPartitions("key").mapInPandas(found, _CAPTURE)
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name, file, rows = None, None, []
+        for batch in batches:
+            for key, index_file in zip(batch["key"], batch["index_file"]):
+                if index_file != name:
+                    name, file = index_file, IndexFile(index_file)
+                for captures in file.find(key):
+                    rows += captures
+                    if len(rows) >= FOUND_CAPTURES:
+                        yield pd.DataFrame(rows, columns=["key", "file", "offset", "length"])
+                        rows = []
+        yield pd.DataFrame(rows, columns=["key", "file", "offset", "length"])
+
+    # With a number of its own, Spark doesn't merge partitions of few keys, which may have many captures.
+    return (
+        keys.distinct()
+        .mapInPandas(located, "key string, index_file string")
+        .repartition(max(len(files), 1), "index_file")
+        .sortWithinPartitions("index_file", "key")
+        .mapInPandas(found, _CAPTURE)
+    )
 
 
 def read_records(captures: DataFrame) -> DataFrame:

@@ -178,6 +178,20 @@ def test_archived_pages_read_back_through_the_index(spark):
         )
 
 
+def test_captures_of_one_key_are_found_by_several_tasks(spark, tmp_path):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        captures = spark.range(5000).selectExpr("'one' AS key", "'a' AS file", "id AS offset", "1L AS length")
+        index = spark.createDataFrame(warc.write_index(captures, f"file://{tmp_path}").collect())
+        found = warc.look_up(captures.select("key"), index).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert sorted(r.offset for r in found) == list(range(5000))
+    assert len({r.task for r in found}) > 1
+
+
 def test_mixture_meets_its_weights(spark):
     rows = [(i, "a b c d e", "big" if i % 10 else f"s{i % 40}") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

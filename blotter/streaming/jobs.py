@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from blotter.functions.severity import crime_severity
 from blotter.functions.timestamps import hour_start, seconds_between
 from blotter.operators import cleaning
-from blotter.operators.updates import ARRIVAL_ORDER, clean_update_rows, new_incidents
+from blotter.operators.updates import ARRIVAL_ORDER, clean_update_rows, unindexed_incidents
+from blotter.sources.id_index import IdIndex
 
 ID = cleaning.ID
 LATE_LIMIT_SECONDS = 7 * 86400
@@ -49,28 +50,42 @@ def _start(
     return writer.start()
 
 
-def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: str | None = None) -> None:
-    """Create an empty Parquet table at ``path`` unless one is there (appending no rows)."""
-    writer = spark.createDataFrame([], schema).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
+    """Store a micro-batch's rows in a partition of their own; a replay replaces them."""
+    (
+        rows.withColumn("epoch", F.lit(epoch).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("epoch")
+        .parquet(path)
+    )
+
+
+def _add_unseen(rows: DataFrame, index: IdIndex, epoch: int, path: str, columns: list[Column | str]) -> None:
+    """Store the first row of each id that no earlier micro-batch had, and index those ids.
+
+    The index is asked about earlier batches only, so a replay finds the same
+    rows again, wherever the first attempt stopped.
+    """
+    write_epoch(unindexed_incidents(index, rows, before=epoch).select(*columns), path, epoch)
+    index.add(rows.select(ID).distinct(), epoch)
 
 
 # Incident ingest -------------------------------------------------------------
 
+#: Partition of what was stored before any delivery.
+STORED_BEFORE = -1
+
 
-def ingest_batch(sink_path: str):
-    """The micro-batch body of the ingest: append unseen incidents to ``sink_path``."""
+def store_incidents(clean: DataFrame, sink_path: str, index_path: str) -> None:
+    """Store the clean incidents and the index of their ids that the ingest starts from."""
+    write_epoch(clean.select(*cleaning.CLEAN_COLUMNS), sink_path, STORED_BEFORE)
+    IdIndex.create(read_incidents(clean.sparkSession, sink_path).select(ID), index_path)
 
-    def body(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = spark.read.parquet(sink_path)
-        rows = clean_update_rows(batch)
-        added = new_incidents(stored.select(*cleaning.CLEAN_COLUMNS), rows)
-        added.select(*cleaning.CLEAN_COLUMNS).write.mode("append").parquet(sink_path)
 
-    return body
+def read_incidents(spark: SparkSession, sink_path: str) -> DataFrame:
+    """All incidents stored so far."""
+    return spark.read.parquet(sink_path).select(*cleaning.CLEAN_COLUMNS)
 
 
 def start_incident_ingest(
@@ -78,19 +93,22 @@ def start_incident_ingest(
     announcements: str,
     schema: StructType,
     sink_path: str,
+    index_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append newly delivered, unseen incidents to the clean incident table at ``sink_path``.
+    """Append newly delivered, unseen incidents to what ``store_incidents`` stored."""
+    index = IdIndex.open(spark, index_path)
 
-    The table must already hold the stored clean incidents.
-    """
-    return _start(spark, announcements, schema, ingest_batch(sink_path), checkpoint, "ingest", available_now)
+    def body(batch: DataFrame, epoch: int) -> None:
+        _add_unseen(clean_update_rows(batch), index, epoch, sink_path, list(cleaning.CLEAN_COLUMNS))
+
+    return _start(spark, announcements, schema, body, checkpoint, "ingest", available_now)
 
 
 # Hourly district counts --------------------------------------------------------
 
-COUNTED_SCHEMA = "incident_id BIGINT, police_district_name STRING, hour_start TIMESTAMP_NTZ"
+COUNTED_SCHEMA = "incident_id BIGINT, police_district_name STRING, hour_start TIMESTAMP_NTZ, epoch BIGINT"
 
 
 def counted_rows(rows: DataFrame) -> DataFrame:
@@ -102,29 +120,28 @@ def counted_rows(rows: DataFrame) -> DataFrame:
     return with_hour.where(lag <= LATE_LIMIT_SECONDS)
 
 
-def hourly_batch(counted_path: str):
-    """The micro-batch body: record the first in-time row of each id not counted before."""
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        eligible = counted_rows(clean_update_rows(batch))
-        fresh = new_incidents(spark.read.schema(COUNTED_SCHEMA).parquet(counted_path), eligible)
-        fresh.select(ID, "police_district_name", "hour_start").write.mode("append").parquet(counted_path)
-
-    return body
-
-
 def start_hourly_district_counts(
     spark: SparkSession,
     announcements: str,
     schema: StructType,
     counted_path: str,
+    index_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the table of counted incidents (one row per id) that the hourly counts aggregate."""
-    ensure_table(spark, counted_path, COUNTED_SCHEMA)
-    return _start(spark, announcements, schema, hourly_batch(counted_path), checkpoint, "hourly", available_now)
+    """Keep the table of counted incidents (one row per id) that the hourly counts aggregate.
+
+    ``index_path`` holds the index of counted ids, made by ``IdIndex.create``
+    without ids but for as many as are expected.
+    """
+    index = IdIndex.open(spark, index_path)
+    write_epoch(spark.createDataFrame([], COUNTED_SCHEMA), counted_path, STORED_BEFORE)
+
+    def body(batch: DataFrame, epoch: int) -> None:
+        eligible = counted_rows(clean_update_rows(batch))
+        _add_unseen(eligible, index, epoch, counted_path, [ID, "police_district_name", "hour_start"])
+
+    return _start(spark, announcements, schema, body, checkpoint, "hourly", available_now)
 
 
 def hourly_counts(spark: SparkSession, counted_path: str) -> DataFrame:
@@ -135,10 +152,6 @@ def hourly_counts(spark: SparkSession, counted_path: str) -> DataFrame:
 
 # Severe alerts -----------------------------------------------------------------
 
-ARRIVAL_SCHEMA = (
-    "incident_id BIGINT, batch_id BIGINT, received_at TIMESTAMP_NTZ, crime_name1 STRING, city STRING, "
-    "start_date_time TIMESTAMP_NTZ, severity STRING, epoch BIGINT"
-)
 ALERT_COLUMNS = ("incident_id", "batch_id", "received_at", "crime_name1", "city", "start_date_time")
 ALERT_SCHEMA = (
     "incident_id BIGINT, batch_id BIGINT, received_at TIMESTAMP_NTZ, crime_name1 STRING, city STRING, "
@@ -146,46 +159,28 @@ ALERT_SCHEMA = (
 )
 
 
-def alerts_batch(stored_ids_path: str, arrivals_path: str, alerts_path: str):
-    """The micro-batch body: remember each new id's first row; alert when it is SEVERE.
-
-    Both outputs are partitioned by the micro-batch id and overwritten per
-    batch, and a batch only looks at arrivals of earlier batches, so a
-    replayed batch rewrites exactly the same rows.
-    """
-
-    def body(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = clean_update_rows(batch).where(F.col(ID).isNotNull())
-        earlier = spark.read.schema(ARRIVAL_SCHEMA).parquet(arrivals_path).where(F.col("epoch") < batch_id)
-        known = spark.read.parquet(stored_ids_path).select(ID).union(earlier.select(ID))
-        fresh = new_incidents(known, rows)
-        arrivals = fresh.select(
-            *ALERT_COLUMNS, crime_severity("crime_name1").alias("severity"), F.lit(batch_id).cast("bigint").alias("epoch")
-        ).checkpoint(eager=True)
-        for path, df in (
-            (arrivals_path, arrivals),
-            (alerts_path, arrivals.where(F.col("severity") == "SEVERE").select(*ALERT_COLUMNS, "epoch")),
-        ):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path)
-
-    return body
-
-
 def start_severe_alerts(
     spark: SparkSession,
     announcements: str,
     schema: StructType,
-    stored_ids_path: str,
-    arrivals_path: str,
+    index_path: str,
     alerts_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Alert once for each newly delivered incident whose first arriving row is SEVERE."""
-    ensure_table(spark, arrivals_path, ARRIVAL_SCHEMA, "epoch")
-    ensure_table(spark, alerts_path, ALERT_SCHEMA, "epoch")
-    body = alerts_batch(stored_ids_path, arrivals_path, alerts_path)
+    """Alert once for each newly delivered incident whose first arriving row is SEVERE.
+
+    ``index_path`` holds the index of the ids stored before.
+    """
+    index = IdIndex.open(spark, index_path)
+    write_epoch(spark.createDataFrame([], ALERT_SCHEMA), alerts_path, STORED_BEFORE)
+
+    def body(batch: DataFrame, epoch: int) -> None:
+        rows = clean_update_rows(batch).where(F.col(ID).isNotNull())
+        first = unindexed_incidents(index, rows, before=epoch)
+        write_epoch(first.where(crime_severity("crime_name1") == "SEVERE").select(*ALERT_COLUMNS), alerts_path, epoch)
+        index.add(rows.select(ID).distinct(), epoch)
+
     return _start(spark, announcements, schema, body, checkpoint, "severe_alerts", available_now)
 
 
@@ -196,9 +191,10 @@ def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
 
 __all__ = [
     "ARRIVAL_ORDER",
-    "ensure_table",
     "announce_delivery",
     "delivery_stream",
+    "store_incidents",
+    "read_incidents",
     "start_incident_ingest",
     "start_hourly_district_counts",
     "hourly_counts",

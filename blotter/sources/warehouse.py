@@ -29,7 +29,7 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _sql_string(text: str) -> str:
+def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -37,7 +37,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     """Create ``database`` if missing, located in a fresh folder of the warehouse."""
     if not spark.catalog.databaseExists(database):
         location = table_dir(spark, database)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {_sql_string(location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)} LOCATION {sql_string(location)}")
 
 
 def dictionary_columns(dictionary: DataFrame, table: str) -> list[tuple[str, str, str | None]]:
@@ -66,7 +66,7 @@ def create_typed_table(
     ensure_database(spark, database)
     full = f"{_quote(database)}.{_quote(table)}"
     cols = ", ".join(
-        f"{_quote(name)} {dtype}" + (f" COMMENT {_sql_string(meaning)}" if meaning else "")
+        f"{_quote(name)} {dtype}" + (f" COMMENT {sql_string(meaning)}" if meaning else "")
         for name, dtype, meaning in columns
     )
     if spark.catalog.tableExists(full):
@@ -77,7 +77,7 @@ def create_typed_table(
         if spark.catalog.getTable(full).tableType != "EXTERNAL":
             raise ValueError(f"{full} has other columns, and dropping it would delete its files")
         spark.sql(f"DROP TABLE {full}")
-    spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION {_sql_string(table_dir(spark, table))}")
+    spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet LOCATION {sql_string(table_dir(spark, table))}")
     return full
 
 

@@ -814,3 +814,41 @@ GROUP BY place_category, severity
 """,
     SEVERITY_CTE,
 )
+
+
+INCIDENTS_AT_QUIET_BLOCKS = with_clean(
+    """
+SELECT incident_id, city, block_address, start_date_time, severity FROM sev a
+WHERE block_address IS NOT NULL AND start_date_time IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM clean b WHERE b.city = a.city AND b.block_address = a.block_address
+    AND b.start_date_time < a.start_date_time AND b.start_date_time >= a.start_date_time - INTERVAL 720 HOURS)
+""",
+    SEVERITY_CTE,
+)
+
+ADDRESS_EPISODES = with_clean(
+    """
+SELECT city, block_address, min(start_date_time) AS first_start, max(start_date_time) AS last_start, count(*) AS incidents,
+       CASE WHEN bool_or(severity = 'SEVERE') THEN 'SEVERE' WHEN bool_or(severity = 'MODERATE') THEN 'MODERATE'
+            WHEN bool_or(severity = 'MINOR') THEN 'MINOR' ELSE 'UNKNOWN' END AS severity
+FROM (SELECT *, sum(begins) OVER (PARTITION BY city, block_address ORDER BY start_date_time) AS episode FROM (
+  SELECT *, CASE WHEN start_date_time < lag(start_date_time) OVER (PARTITION BY city, block_address ORDER BY start_date_time)
+                 + INTERVAL 24 HOURS THEN 0 ELSE 1 END AS begins
+  FROM sev WHERE block_address IS NOT NULL AND start_date_time IS NOT NULL))
+GROUP BY city, block_address, episode
+""",
+    SEVERITY_CTE,
+)
+
+PEAK_OPEN_INCIDENTS = with_clean(
+    """
+SELECT police_district_name, (SELECT count(*) FROM v WHERE v.police_district_name IS NOT DISTINCT FROM o.police_district_name)
+       AS incidents, max(open) AS peak_open, arg_min(moment, row(-open, moment)) AS first_peak_at
+FROM (SELECT police_district_name, moment,
+             sum(change) OVER (PARTITION BY police_district_name ORDER BY moment, change DESC ROWS UNBOUNDED PRECEDING)::BIGINT AS open
+      FROM (SELECT police_district_name, start_date_time AS moment, 1 AS change FROM v
+            UNION ALL SELECT police_district_name, end_date_time, -1 FROM v)) o
+GROUP BY police_district_name
+""",
+    "v AS (SELECT * FROM clean WHERE date_valid)",
+)

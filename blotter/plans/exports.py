@@ -7,10 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import cleaning
 from blotter.plans.common import clean_reports
 from blotter.session import run_dir
-from blotter.sources.csv import FILE_NAME, RECORD_NO, read_clean_csv, read_csv_records, read_csv_text, write_csv
+from blotter.sources.csv import (
+    FILE_NAME,
+    RECORD_NO,
+    read_clean_csv,
+    read_csv_by_header,
+    read_csv_records,
+    read_csv_text,
+    write_csv,
+)
 
 # Columns of a cleaned legacy extract: the export fields plus the validity flag.
 EXPORT_CLEAN_COLUMNS = cleaning.EXPORT_COLUMNS + ("date_valid",)
+# What cleaning can't do without.
+REQUIRED_COLUMNS = (cleaning.ID, *cleaning.TIME_COLUMNS, *cleaning.COORDINATES, *cleaning.DEFAULTS)
 EXPORT_CLEAN_TYPES = {**cleaning.CLEAN_TYPES, "date_valid": "boolean"}
 
 
@@ -31,3 +41,8 @@ def clean_export_files(spark: SparkSession, extract_path: str, out_path: str) ->
     clean = cleaning.clean_incidents(records, (FILE_NAME, RECORD_NO)).select(*EXPORT_CLEAN_COLUMNS)
     write_csv(clean, out_path)
     return read_clean_csv(spark, out_path, EXPORT_CLEAN_TYPES, EXPORT_CLEAN_COLUMNS)
+
+
+def combined_extracts(spark: SparkSession, extract_path: str) -> DataFrame:
+    """Read extracts whose columns differ in order and number into one table of text columns."""
+    return read_csv_by_header(spark, extract_path, cleaning.EXPORT_COLUMNS, REQUIRED_COLUMNS)

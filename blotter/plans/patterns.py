@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import patterns
+from blotter.operators import patterns, places, workload
 from blotter.plans.common import clean_reports
+from blotter.sources.tables import read_table
 
 
 def near_repeat_offences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,3 +22,23 @@ def weekly_district_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_missing_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely city of incidents recorded without one, from their postal code."""
     return patterns.recover_missing_city(clean_reports(spark, data_dir))
+
+
+def incidents_at_quiet_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents at blocks that had none in the 30 days before, to tell new trouble spots from known ones."""
+    return places.incidents_at_quiet_blocks(spark, clean_reports(spark, data_dir))
+
+
+def address_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents at one address joined into episodes, so that a running conflict counts once."""
+    return places.address_episodes(clean_reports(spark, data_dir))
+
+
+def offences_found_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of offences that often occur at the same blocks, to show which problems come together."""
+    return places.offences_found_together(clean_reports(spark, data_dir), read_table(spark, data_dir, "offence_codes"))
+
+
+def peak_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most incidents each police district had open at once, to plan how many units it needs."""
+    return workload.peak_open_incidents(clean_reports(spark, data_dir))

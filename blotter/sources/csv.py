@@ -7,6 +7,9 @@ A quoted line break needs multi-line parsing, which reads each file whole in
 one task; files are still read in parallel, and records are numbered from
 their order within that task without moving them.
 
+Extracts whose columns differ in order or number are grouped by header; each
+group is read with its own columns, and values go where their header says.
+
 Writing follows the cleaning job's conventions: a header line, no index
 column, an empty field for null and for the empty string, ``True``/``False``
 for booleans, ``yyyy-MM-dd HH:mm:ss`` times, quoting only where a field holds
@@ -15,9 +18,12 @@ a comma, quote or line break, and nothing trimmed.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, TimestampNTZType, TimestampType
 
@@ -28,17 +34,8 @@ FILE_NAME = "file_name"
 RECORD_NO = "record_no"
 
 
-def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV files with a header into text columns, plus file_name and record_no.
-
-    Columns are named after the header in snake case. ``file_name`` is the
-    file's name, or the ``file_name=<name>`` folder holding it when files are
-    laid out by name; ``record_no`` is the 1-based record position in the
-    file. Empty fields are null. A record with more or fewer fields than the
-    header raises an error when read, and so does a file whose header differs
-    from the others'.
-    """
-    df = (
+def _text_reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("quote", '"')
@@ -50,8 +47,20 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+
+
+def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """Read CSV files with a header into text columns, plus file_name and record_no.
+
+    Columns are named after the header in snake case. ``file_name`` is the
+    file's name, or the ``file_name=<name>`` folder holding it when files are
+    laid out by name; ``record_no`` is the 1-based record position in the
+    file. Empty fields are null. A record with more or fewer fields than the
+    header raises an error when read, and so does a file whose header differs
+    from the others'.
+    """
+    df = _text_reader(spark, multiline).csv(path)
     header = [c for c in df.columns if c != FILE_NAME]
     names = [snake_case(c) for c in header]
     if FILE_NAME in df.columns:
@@ -69,6 +78,50 @@ def read_csv_records(spark: SparkSession, path: str, multiline: bool = True) ->
     return numbered.select(FILE_NAME, RECORD_NO, *names)
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under ``path`` grouped by their first line.
+
+    Lines are only looked at where they lie, and each task sends one per file.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "value",
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file"))).collect()
+    return {header: [unquote(file) for file in files] for header, files in groups}
+
+
+def read_csv_by_header(
+    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str] = (), multiline: bool = True
+) -> DataFrame:
+    """Read CSV files with differing headers into one table of text columns.
+
+    Each value goes to the column that its own file's header names, in snake
+    case. ``columns`` come first, then any others by name; where a file lacks
+    a column, its records have null. A file that lacks a ``required`` column or
+    names one twice raises an error at once, and a record with more or fewer
+    fields than its header when it is read. Empty fields are null.
+    """
+    parts = []
+    for header, files in sorted(files_by_header(spark, path).items()):
+        df = _text_reader(spark, multiline).csv(files)
+        # The parser makes repeated names unique, so they are taken from the header itself.
+        names = [snake_case(name) for name in next(csv.reader([header.removeprefix("\ufeff")]))]
+        if missing := set(required) - set(names):
+            raise ValueError(f"{files[0]} lacks {', '.join(sorted(missing))}")
+        if len(set(names)) < len(names):
+            raise ValueError(f"{files[0]} names a column twice")
+        parts.append(df.toDF(*names).replace("", None))
+    if not parts:
+        return spark.createDataFrame([], ", ".join(f"{name} string" for name in columns))
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    others = sorted(set(union.columns) - set(columns))
+    known = [F.col(name) if name in union.columns else F.lit(None).cast("string").alias(name) for name in columns]
+    return union.select(*known, *others)
+
+
 def _number_by_window(typed: DataFrame) -> DataFrame:
     """Record numbers when files may be split: rows of a file name ordered by position."""
     w = Window.partitionBy(FILE_NAME).orderBy("_path", "_block", "_row")

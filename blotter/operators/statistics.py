@@ -45,7 +45,11 @@ def delay_seconds(clean: DataFrame) -> DataFrame:
 
 def severity_mix_by_city(clean: DataFrame) -> DataFrame:
     """Incidents per (city, severity) with the city's total and the pair's share."""
-    pairs = with_severity(clean).groupBy("city", SEVERITY).agg(F.count(F.lit(1)).alias("incidents"))
+    return severity_shares(with_severity(clean).groupBy("city", SEVERITY).agg(F.count(F.lit(1)).alias("incidents")))
+
+
+def severity_shares(pairs: DataFrame) -> DataFrame:
+    """The severity mix per city from its counts (city, severity, incidents)."""
     totals = pairs.groupBy(F.col("city").alias("_city")).agg(F.sum("incidents").cast("bigint").alias("city_total"))
     return pairs.join(totals, F.col("city").eqNullSafe(F.col("_city")), "inner").select(
         "city", SEVERITY, "incidents", "city_total", (F.col("incidents") / F.col("city_total")).alias("share")
@@ -54,11 +58,15 @@ def severity_mix_by_city(clean: DataFrame) -> DataFrame:
 
 def monthly_change(clean: DataFrame) -> DataFrame:
     """Incidents per (state, start month) with the previous calendar month's count."""
-    counts = (
+    return change_from_month_before(
         clean.where(F.col("start_date_time").isNotNull())
         .groupBy("state", month_start("start_date_time").alias("month"))
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
+
+
+def change_from_month_before(counts: DataFrame) -> DataFrame:
+    """The monthly change from its counts (state, month, incidents)."""
     prev = counts.select(
         F.col("state").alias("prev_state"),
         F.add_months("month", 1).alias("next_month"),
@@ -84,11 +92,15 @@ def slow_dispatch_cities(clean: DataFrame) -> DataFrame:
     Delays are whole seconds, so sums are exact integers and the comparison of
     means is made exactly by cross-multiplying in decimal arithmetic.
     """
-    cities = (
+    return slower_than_state(
         delay_seconds(clean)
         .groupBy("state", "city")
         .agg(F.count(F.lit(1)).alias("incidents"), F.sum("delay_seconds").alias("delay_sum"))
     )
+
+
+def slower_than_state(cities: DataFrame) -> DataFrame:
+    """The slow-dispatch cities from their sums (state, city, incidents, delay_sum)."""
     w = Window.partitionBy("state")
     with_state = cities.withColumns(
         {"state_sum": F.sum("delay_sum").over(w), "state_n": F.sum("incidents").over(w)}
@@ -116,9 +128,14 @@ def exact_median_by_group(values: DataFrame, key: str, value: str, bucket_width:
     running count then runs per (key, bucket). No task holds more than one
     bucket of one key, however large the key is. Result: key, n, median.
     """
-    counts = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt")).withColumn(
-        "_bucket", F.floor(F.col(value) / bucket_width)
-    )
+    return exact_median_of_counts(values.groupBy(key, value).agg(F.count(F.lit(1)).alias("_cnt")), key, value, "_cnt", bucket_width)
+
+
+def exact_median_of_counts(
+    counts: DataFrame, key: str, value: str, count: str, bucket_width: int = 3600
+) -> DataFrame:
+    """The exact median per ``key`` from the ``count`` of each (key, value), one row each."""
+    counts = counts.select(key, value, F.col(count).alias("_cnt"), F.floor(F.col(value) / bucket_width).alias("_bucket"))
     totals = counts.groupBy(F.col(key).alias("_key"), F.col("_bucket").alias("_b")).agg(
         F.sum("_cnt").alias("_bcnt")
     )
@@ -152,10 +169,14 @@ def offence_duration(clean: DataFrame) -> DataFrame:
         "crime_name1",
         seconds_between("end_date_time", "start_date_time").alias("duration_seconds"),
     )
-    medians = exact_median_by_group(valid, "crime_name1", "duration_seconds").withColumnRenamed(
+    return median_durations(valid.groupBy("crime_name1", "duration_seconds").agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def median_durations(per_value: DataFrame) -> DataFrame:
+    """The offence durations from their counts (crime_name1, duration_seconds, cnt)."""
+    medians = exact_median_of_counts(per_value, "crime_name1", "duration_seconds", "cnt").withColumnRenamed(
         "crime_name1", "_name"
     )
-    per_value = valid.groupBy("crime_name1", "duration_seconds").agg(F.count(F.lit(1)).alias("cnt"))
     joined = per_value.join(medians, F.col("crime_name1").eqNullSafe(F.col("_name")), "inner")
     return joined.groupBy("crime_name1").agg(
         F.first("n").alias("incidents"),

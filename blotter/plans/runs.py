@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from blotter.functions.severity import register_functions
 from blotter.functions.timestamps import month_label
 from blotter.operators import statistics as stats
+from blotter.operators.monthly import ANALYSES, MONTH, version_differences
 from blotter.operators.updates import apply_deliveries, clean_update_rows, month_filter, refreshed_months
 from blotter.plans import warehouse as warehouse_jobs
 from blotter.plans.common import clean_reports
 from blotter.session import run_dir
 from blotter.sources import versions
+from blotter.sources.id_index import IdIndex
 from blotter.sources.tables import read_table
 from blotter.sources.warehouse import write_month_partitioned
 
@@ -159,6 +162,47 @@ def refresh_monthly_statistics(
     )
 
 
+def refresh_analyses(spark: SparkSession, data_dir: str, created_at: datetime | None = None) -> DataFrame:
+    """Publish the five analyses, apply all deliveries, publish them anew, and report how much each one changed.
+
+    What each analysis sums up is kept per start month. Of the updated
+    incidents only the months that deliveries touch are read and counted again.
+    """
+    database = _run_database()
+    created_at = created_at or _now()
+    versions.create_log(spark, database, read_table(spark, data_dir, "analysis_versions"))
+    path = run_dir(spark, "analysed-incidents")
+    schema = write_month_partitioned(clean_reports(spark, data_dir), path).schema
+    stored = spark.read.schema(schema).parquet(path)
+    counts = {name: run_dir(spark, f"{name}-counts") for name in BATCH_ANALYSES}
+
+    def publish_all(incidents: DataFrame) -> dict[str, int]:
+        published = {}
+        for name in BATCH_ANALYSES:
+            analysis = ANALYSES[name]
+            monthly = analysis.monthly_counts(incidents)
+            monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(counts[name])
+            result = analysis.from_counts(spark.read.schema(monthly.schema).parquet(counts[name]))
+            published[name] = versions.publish(spark, result, database, name, created_at)
+        return published
+
+    old = publish_all(stored)
+    deliveries = read_table(spark, data_dir, "incident_updates")
+    index = IdIndex.create(stored.select("incident_id"), run_dir(spark, "analysed-ids"))
+    touched = refreshed_months(clean_update_rows(deliveries)).select("start_month").distinct()
+    months = [row[0] for row in touched.collect()]
+    updated = apply_deliveries(path, deliveries, schema, index, batch=0)
+    new = publish_all(updated.where(month_filter(MONTH, months)))
+
+    reports = []
+    for name in BATCH_ANALYSES:
+        both = versions.published(spark, database, name)
+        before, after = (both.where(F.col("version_id") == v).drop("version_id") for v in (old[name], new[name]))
+        named = [F.lit(name).alias("analysis_name"), *[F.lit(v[name]).cast("bigint").alias(c) for v, c in ((old, "old_version"), (new, "new_version"))]]
+        reports.append(version_differences(before, after, ANALYSES[name].keys).select(*named, "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def sql_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a SQL script over the warehouse tables and report success or the failing statement.
 

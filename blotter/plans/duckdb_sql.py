@@ -852,3 +852,10 @@ GROUP BY police_district_name
 """,
     "v AS (SELECT * FROM clean WHERE date_valid)",
 )
+
+SMALLEST_AND_LARGEST_ID = with_clean(
+    """
+SELECT * FROM clean
+WHERE incident_id IN ((SELECT min(incident_id) FROM clean), (SELECT max(incident_id) FROM clean))
+"""
+)

@@ -189,6 +189,21 @@ def row_key_range_stats(
     return exact.groupBy(F.to_date("start_date_time").alias("day")).agg(F.count(F.lit(1)).alias("incidents"))
 
 
+def find_incidents_by_id(spark: SparkSession, data_dir: str, wanted: Sequence[int | None] | None = None) -> DataFrame:
+    """Store the clean incidents for lookups and find single ones by id, as a report page does.
+
+    Without ``wanted``, the smallest and the largest stored id are looked up,
+    besides one that isn't stored and null.
+    """
+    path = run_dir(spark, "incidents-by-id")
+    warehouse.write_lookup_table(clean_reports(spark, data_dir), path, "incident_id")
+    stored = spark.read.parquet(path)
+    if wanted is None:
+        smallest, largest = stored.agg(F.min("incident_id"), F.max("incident_id")).first()
+        wanted = [smallest, largest, largest, None if largest is None else largest + 1, None]
+    return warehouse.find_by_key(stored, "incident_id", wanted)
+
+
 def jdbc_export(
     spark: SparkSession,
     data_dir: str,

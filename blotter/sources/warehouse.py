@@ -11,6 +11,8 @@
   writes over 16 key ranges while keeping each (salt, city) range ordered by
   start time, so a city and time range is answered by 16 range scans that the
   Parquet reader serves from row-group statistics.
+- The lookup table is sorted by id in small row groups, each with a Bloom
+  filter of its ids, so that single ids are found without reading the rest.
 """
 
 from __future__ import annotations
@@ -186,3 +188,29 @@ def scan_key_ranges(keyed: DataFrame, ranges: Sequence[tuple[str, str]]) -> Data
     for lo, hi in ranges:
         cond = cond | ((F.col("row_key") >= F.lit(lo)) & (F.col("row_key") < F.lit(hi)))
     return keyed.where(cond)
+
+
+# Row groups of the lookup table; one is the least that a lookup reads.
+LOOKUP_GROUP_BYTES = 4 << 20
+# Of longer lists, Spark only tells Parquet the smallest and the largest value.
+PUSHED_LIST = 10
+
+
+def write_lookup_table(df: DataFrame, path: str, key: str) -> None:
+    """Store ``df`` so that ``find_by_key`` reads only the row groups that may hold a wanted ``key``."""
+    (
+        df.repartitionByRange(key)
+        .sortWithinPartitions(key)
+        .write.option(f"parquet.bloom.filter.enabled#{key}", True)
+        .option("parquet.block.size", LOOKUP_GROUP_BYTES)
+        .parquet(path)
+    )
+
+
+def find_by_key(stored: DataFrame, key: str, wanted: Sequence[int | None]) -> DataFrame:
+    """The rows whose ``key`` is one of ``wanted``, a list short enough for a filter; null finds nothing."""
+    values = sorted({value for value in wanted if value is not None})
+    found = F.lit(False)
+    for start in range(0, len(values), PUSHED_LIST):
+        found |= F.col(key).isin(values[start : start + PUSHED_LIST])
+    return stored.where(found)

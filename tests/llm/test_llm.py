@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import product
@@ -204,13 +205,68 @@ def test_mixture_meets_its_weights(spark):
     assert entropy == pytest.approx(0.8, abs=1e-3)
 
 
-def test_katz_probabilities_sum_to_one_after_each_word(docs, texts):
-    model = katz.train(docs)
-    after = model.pairs.join(model.words, "word").groupBy("before").agg(F.sum("probability").alias("p"), F.sum("share").alias("s"))
-    for row in after.join(model.contexts, "before").collect():
-        assert row.p + row.backoff * (1 - row.s) == pytest.approx(1)
-    scored = {r.doc_id: r for r in katz.score(docs, model).collect()}
-    assert {i: r.n_tokens for i, r in scored.items()} == {i: len(WORD.findall(t or "")) + 1 for i, t in enumerate(texts)}
+class PlainKatz:
+    """The recursive definition, word by word."""
+
+    def __init__(self, sentences, order):
+        self.order, self.counts = order, defaultdict(Counter)
+        for words in sentences:
+            padded = ["<s>"] * (order - 1) + words
+            for at in range(order - 1, len(padded)):
+                for level in range(order):
+                    self.counts[level, tuple(padded[at - level : at])][padded[at]] += 1
+        self.cuts = [self._discounts(level) for level in range(order)]
+
+    def _discounts(self, level):
+        having = Counter(n for (at, _), found in self.counts.items() if at == level for n in found.values())
+        rest = 6 * having[6] / max(having[1], 1)
+        cuts = {}
+        for r in range(1, 6):
+            cut = ((r + 1) * having[r + 1] / (r * having[r]) - rest) / (1 - rest) if having[r] and rest < 1 else 0
+            cuts[r] = cut if 0 < cut < 1 else 1 - 0.5 / r
+        return cuts
+
+    def seen(self, before):
+        """Discounted probabilities of the words seen after ``before``; they sum to less than one."""
+        found, cuts = self.counts[len(before), before], self.cuts[len(before)]
+        total = sum(found.values()) + (min(found.values(), default=0) > 5)
+        return {word: n * cuts.get(n, 1) / total for word, n in found.items()}
+
+    def probability(self, before, word):
+        seen = self.seen(before)
+        if word in seen:
+            return seen[word]
+        if not before:
+            return 1 - sum(seen.values())
+        left = 1 - sum(self.probability(before[1:], other) for other in seen)
+        return (1 - sum(seen.values())) / left * self.probability(before[1:], word)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_katz_scores_match_the_recursive_definition(spark, order):
+    # Made-up texts; some words always come together, and often enough to take no discount.
+    pick = random.Random(order)
+    phrases = ["the red fox", "the red hen", "A b c", "d", "e f", "new york", "Ünï"]
+    texts = [" ".join(pick.choice(phrases) for _ in range(pick.randint(0, 6))) for _ in range(60)] + ["same old words"] * 9
+    others = [None, "", "the unseen fox", "york new york", "same old words", "f e d c b a", "red red\tred"]
+    cut = lambda text: [*re.sub("[A-Z]", lambda m: m[0].lower(), text or "").split(), "</s>"]
+    plain = PlainKatz(map(cut, texts), order)
+    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"), order)
+    docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id bigint, text string").selectExpr("*", "1 AS n", "2 AS word")
+    vocabulary = {word for text in texts for word in cut(text)}
+    for before in [key[1] for key in plain.counts]:
+        whole = sum(plain.probability(before, word) for word in vocabulary) + plain.probability(before, "<unknown>")
+        assert whole == pytest.approx(1)
+    scored = {row.doc_id: row for row in katz.score(docs, model).collect()}
+    assert len(scored) == len(texts + others)
+    single, total = Counter(word for text in texts for word in cut(text)), sum(len(cut(text)) for text in texts)
+    for i, text in enumerate(texts + others):
+        words = ["<s>"] * (order - 1) + cut(text)
+        want = sum(math.log10(plain.probability(tuple(words[at - order + 1 : at]), words[at])) for at in range(order - 1, len(words)))
+        base = sum(math.log10((single[word] + 0.1) / (total + 0.1 * (len(vocabulary) + 1))) for word in cut(text))
+        known = sum(word in vocabulary for word in cut(text))
+        assert tuple(scored[i])[1:3] == (len(cut(text)), known)
+        assert (scored[i].score, scored[i].base_score) == (pytest.approx(want), pytest.approx(base))
 
 
 def test_classifiers_hold_out_accuracy(spark):

@@ -126,6 +126,53 @@ def test_edited_benchmark_items_are_found_however_their_hashes_fall(spark):
     assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(k, k, 50 / 60) for k in texts}
 
 
+def plain_matches(docs, items):
+    """The best window of each document and item, by trying every window."""
+
+    def shingles(text):
+        words = re.sub(r"[^\w]|_", " ", (text or "").lower()).split()
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    found = {}
+    for (doc, text), (item, wanted) in product(docs, items):
+        whole, part = shingles(text), shingles(wanted)
+        for start in range(len(whole) if part else 0):
+            window = whole[start : start + len(part)]
+            shared = (Counter(window) & Counter(part)).total()
+            similarity = shared / (len(window) + len(part) - shared)
+            if similarity >= 0.8 and whole[start] in part:
+                found[doc, item] = min(found.get((doc, item), (0, 0)), (-similarity, start))
+    return {(doc, item, -less, start) for (doc, item), (less, start) in found.items()}
+
+
+def test_benchmark_search_matches_every_window(spark):
+    # Made-up items, some with repeated phrases, edited, cut, doubled and reordered inside documents.
+    pick = random.Random(21)
+    items = [(i, " ".join(f"w{pick.randint(0, 30 if i % 3 else 4)}" for _ in range(pick.choice([5, 9, 30, 60])))) for i in range(12)]
+    docs = []
+    for i in range(120):
+        words = pick.choice(items)[1].split(" ")
+        for _ in range(pick.randint(0, 2)):
+            words[pick.randrange(len(words))] = "changed"
+        cut = pick.choice([0, 0, len(words) // 2])
+        passage = [*words[cut:], *words[:cut]][pick.choice([0, 0, 2]) :]
+        before, after = (sentence(i + 50 * k, pick.randint(0, 40)).split(" ") for k in (1, 2))
+        docs.append((i, ", ".join([*before, *passage, *passage[: pick.choice([0, 99])], *after])))
+    found = decontaminate.find_items(
+        spark.createDataFrame(docs, "doc_id bigint, text string").selectExpr("*", "1 AS length", "2 AS start"),
+        spark.createDataFrame(items, "item_id bigint, text string"),
+    )
+    want = plain_matches(docs, items)
+    assert len(want) > 20 and {tuple(row) for row in found.collect()} == want
+
+
+def test_a_long_item_takes_few_windows(spark):
+    words = sentence(3, 2000)
+    docs = spark.createDataFrame([(1, f"{sentence(4, 300)} {words} {sentence(5, 300)}")], "doc_id bigint, text string")
+    found = decontaminate.find_items(docs, spark.createDataFrame([(9, words)], "item_id bigint, text string"))
+    assert [tuple(row) for row in found.collect()] == [(1, 9, 1.0, 300)]
+
+
 def test_hilbert_curve_moves_one_cell_at_a_time():
     cells = sorted(product(range(8), repeat=3), key=lambda cell: hilbert.curve_place(cell, 3))
     assert [hilbert.curve_place(cell, 3) for cell in cells] == list(range(512))

@@ -30,6 +30,8 @@ from blotter.session import run_dir
 # Smaller payloads are stored again rather than referred to.
 SMALLEST_SHARED_PAYLOAD = 100
 FILE_BYTES = 1 << 30
+# What a task reads back of the archives, about.
+READ_BYTES = 16 << 20
 BLOCK_CAPTURES = 300
 # Captures found are handed on in lists of about this length, however many a key has.
 FOUND_CAPTURES = 10_000
@@ -62,7 +64,7 @@ def with_payload_owners(pages: DataFrame) -> DataFrame:
         .select("digest", "owner")
     )
     owners = saved(shared, "shared_payloads")
-    return hashed.join(owners, "digest", "left").withColumn("refers_to", F.when(F.col("owner") != F.col("page_id"), F.col("owner")))
+    return hashed.join(owners, "digest", "left").withColumn("refers_to", F.when(~F.col("owner").eqNullSafe(F.col("page_id")), F.col("owner")))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -92,12 +94,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out:
             out.close()
 
-    return pages.select("page_id", "url", "payload", "digest", "refers_to").mapInPandas(written, _CAPTURE)
+    # As text, large ids stay exact beside nulls.
+    ids = [F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id"), F.col("refers_to").cast("string").alias("refers_to")]
+    return pages.select("url", "payload", "digest", *ids).mapInPandas(written, _CAPTURE)
 
 
 def _record(page) -> bytes:
     """A WARC record; a revisit has the response's HTTP header and no payload."""
-    revisit = not pd.isna(page.refers_to)
+    revisit = page.refers_to is not None
     body = _HEAD.format(len(page.payload)).encode() + (b"" if revisit else page.payload)
     lines = [
         "WARC/1.1",
@@ -112,7 +116,7 @@ def _record(page) -> bytes:
     if revisit:
         lines += [
             "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-            f"WARC-Refers-To: <urn:page:{int(page.refers_to)}>",
+            f"WARC-Refers-To: <urn:page:{page.refers_to}>",
         ]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -212,8 +216,12 @@ def look_up(keys: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def read_records(captures: DataFrame) -> DataFrame:
-    """Read each capture's byte range: (page_id, payload_bytes, payload_digest, record_type, refers_to)."""
+def read_records(captures: DataFrame, total_bytes: int) -> DataFrame:
+    """Read each capture's byte range: (page_id, payload_bytes, payload_digest, record_type, refers_to).
+
+    ``total_bytes`` of records are dealt to tasks of about READ_BYTES; Spark
+    itself only knows the size of the captures.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name, file = None, None
@@ -227,9 +235,10 @@ def read_records(captures: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     return (
-        captures.repartitionByRange("file", "offset")
+        captures.repartitionByRange(total_bytes // READ_BYTES + 1, "file", "offset")
         .sortWithinPartitions("file", "offset")
-        .mapInPandas(read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")
+        .mapInPandas(read, "page_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string")
+        .withColumns({name: F.col(name).cast("bigint") for name in ("page_id", "refers_to")})
     )
 
 
@@ -238,24 +247,25 @@ def _parsed(record: bytes) -> tuple:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = int(fields["WARC-Record-ID"][len("<urn:page:") : -1])
+    page = fields["WARC-Record-ID"][len("<urn:page:") : -1] or None
     if fields["WARC-Type"] == "response":
         return page, len(payload), hashlib.sha256(payload).hexdigest(), "response", None
     size = int(http.decode().rpartition("Content-Length: ")[2])
-    target = int(fields["WARC-Refers-To"][len("<urn:page:") : -1])
+    target = fields["WARC-Refers-To"][len("<urn:page:") : -1]
     return page, size, fields["WARC-Payload-Digest"].removeprefix("sha256:"), "revisit", target
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Archive pages (page_id, url, html), then read every record back through the index.
 
-    Null html is an empty payload. Rows without a page_id can't be named by a
-    record and are left out.
+    Null html is an empty payload. Rows without a page_id are archived too, but
+    no record refers to them.
     """
     folder = run_dir(pages.sparkSession, "archive")
-    captures = saved(write_archives(with_payload_owners(pages.where("page_id IS NOT NULL")), folder), "captures")
+    captures = saved(write_archives(with_payload_owners(pages), folder), "captures")
     index = saved(write_index(captures, folder), "index_files")
-    return read_records(look_up(captures.select("key"), index))
+    total_bytes = captures.agg(F.sum("length")).first()[0] or 0
+    return read_records(look_up(captures.select("key"), index), total_bytes)
 
 
 def archived_pages(spark, data_dir: str) -> DataFrame:

@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.tokens import encode
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -54,7 +56,8 @@ def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
 
     A conversation is its rows' ids one after the other, ordered by turn and,
     for turns with the same number, by ids. ``loss_mask`` is true for the
-    content of LEARNED_ROLE. Null roles and texts are empty. ``vocabulary`` is
+    content of LEARNED_ROLE. Null roles and texts are empty, and turns without
+    a conversation belong together. ``vocabulary`` is
     a tiktoken rank file that every executor can open.
     """
 
@@ -68,7 +71,7 @@ def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
             pieces: list[np.ndarray] = []
             learned: list[bool] = []
             for role, text in zip(batch["role"], batch["text"]):
-                parts = [encoding.encode_to_numpy(escape(part), disallowed_special=()).astype(np.int32) for part in (role, text)]
+                parts = [encode(encoding, escape(part)).astype(np.int32) for part in (role, text)]
                 pieces += [marks[0], parts[0], marks[1], parts[1], marks[2]]
                 learned += [False, False, False, role == LEARNED_ROLE, False]
             # Where each piece starts, and a mask that rises where a learned piece starts and falls where it ends.
@@ -88,11 +91,12 @@ def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
                 }
             )
 
-    plain = turns.select("conv_id", "turn", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
-    types = {name: turns.schema[name].dataType.simpleString() for name in ("conv_id", "turn")}
-    return plain.mapInPandas(
-        assembled, f"conv_id {types['conv_id']}, turn {types['turn']}, token_ids array<int>, loss_mask array<boolean>"
-    )
+    # As text, large numbers stay exact beside nulls.
+    numbers = [F.col(name).cast("string").alias(name) for name in ("conv_id", "turn")]
+    plain = turns.select(*numbers, *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])
+    formatted = plain.mapInPandas(assembled, "conv_id string, turn string, token_ids array<int>, loss_mask array<boolean>")
+    typed = [F.col(name).cast(turns.schema[name].dataType).alias(name) for name in ("conv_id", "turn")]
+    return formatted.select(*typed, "token_ids", "loss_mask")
 
 
 def read_back(formatted: DataFrame, vocabulary: str) -> DataFrame:
@@ -133,14 +137,15 @@ def read_back(formatted: DataFrame, vocabulary: str) -> DataFrame:
         if current:
             yield pd.DataFrame([_closed(current)])
 
-    ids = formatted.schema["conv_id"].dataType.simpleString()
     return (
         formatted.repartition("conv_id")
         .sortWithinPartitions("conv_id", "turn", "token_ids")
+        .withColumn("conv_id", F.col("conv_id").cast("string"))
         .mapInPandas(
             digested,
-            f"conv_id {ids}, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint",
+            "conv_id string, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint",
         )
+        .withColumn("conv_id", F.col("conv_id").cast(formatted.schema["conv_id"].dataType))
     )
 
 

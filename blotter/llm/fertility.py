@@ -17,11 +17,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.flattext import FlatTexts, mix, runs
 from blotter.llm.saved import saved
+from blotter.llm.tokens import encode
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (
@@ -36,8 +37,9 @@ SYMBOLS = "#*$%&|<>"
 # A text is rejected when a measure lies this many times the usual deviation
 # (the median distance from the language's median) outside the usual value.
 BAND_WIDTH = 6.0
-# Texts with fewer tokens vary too much for a verdict on their tokens.
-MIN_TOKENS = 50
+# Short texts vary more, so they are compared with texts of similar length: up to this many
+# doublings of the number of characters, each has bands of its own.
+LENGTH_CLASSES = 8
 
 _MEASURES = ("chars_per_token", "partial_share", "evenness")
 
@@ -137,7 +139,7 @@ def _repeated_words(flat: FlatTexts) -> np.ndarray:
 def _token_measures(texts: pa.Array, encoding: tiktoken.Encoding, partial: np.ndarray) -> dict[str, object]:
     n_tokens, length, share, evenness = [], [], [], []
     for text in texts.to_pylist():
-        tokens = encoding.encode_to_numpy(text, disallowed_special=())
+        tokens = encode(encoding, text)
         total = len(tokens)
         n_tokens.append(total)
         if not total:
@@ -157,36 +159,44 @@ def _token_measures(texts: pa.Array, encoding: tiktoken.Encoding, partial: np.nd
     }
 
 
+def length_class() -> Column:
+    """How often the number of characters in words can be halved, up to LENGTH_CLASSES."""
+    return F.least(F.floor(F.log2(F.greatest("word_chars", F.lit(1)))), F.lit(LENGTH_CLASSES)).cast("int")
+
+
 def language_bands(measures: DataFrame, width: float = BAND_WIDTH) -> DataFrame:
-    """The accepted range of each measure per language, from all texts with enough tokens.
+    """The accepted range of each measure per language and length class, from all texts with tokens.
 
     The deviation is never taken as less than 2% of the median or 0.005, so
     that a language whose texts are nearly alike doesn't reject the rest.
     """
-    usual = measures.where(F.col("n_tokens") >= MIN_TOKENS)
-    middle = usual.groupBy(F.col("lang").alias("band_lang")).agg(
+    group = [F.col("lang").alias("band_lang"), length_class().alias("band_class")]
+    usual = measures.where("n_tokens > 0").select("*", *group)
+    middle = usual.groupBy(F.col("band_lang").alias("lang"), F.col("band_class").alias("class")).agg(
         *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_middle") for m in _MEASURES]
     )
+    same = usual["band_lang"].eqNullSafe(middle["lang"]) & (usual["band_class"] == middle["class"])
     spread = (
-        usual.join(middle, F.col("lang").eqNullSafe(F.col("band_lang")))
-        .groupBy("band_lang", *[f"{m}_middle" for m in _MEASURES])
+        usual.join(middle, same)
+        .groupBy("band_lang", "band_class", *[f"{m}_middle" for m in _MEASURES])
         .agg(*[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_middle")), 0.5, 1000).alias(m) for m in _MEASURES])
     )
     sides = []
     for m in _MEASURES:
         reach = width * F.greatest(F.col(m), 0.02 * F.col(f"{m}_middle"), F.lit(0.005))
         sides += [(F.col(f"{m}_middle") - reach).alias(f"{m}_low"), (F.col(f"{m}_middle") + reach).alias(f"{m}_high")]
-    return spread.select("band_lang", *sides)
+    return spread.select("band_lang", "band_class", *sides)
 
 
 def judge_texts(docs: DataFrame, vocabulary: str, width: float = BAND_WIDTH) -> DataFrame:
     """Measures of each text with two verdicts: ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than ten words, or over a fifth of the words lie in
-    repeated five-word windows. ``kept``: the text passes that and, if it has
-    enough tokens, its characters per token, share of partial characters and
-    token evenness lie within its language's band. Texts without a language
-    share a band. Measures are computed once; only they are read again.
+    repeated five-word windows. ``kept``: the text passes that, and its
+    characters per token, share of partial characters and token evenness lie
+    within the bands of texts in its language and of similar length. Texts
+    without a language share bands. Measures are computed once; only they are
+    read again.
     """
     measures = saved(measure_texts(docs, vocabulary), "token_measures")
     bands = saved(language_bands(measures, width), "language_bands")
@@ -197,9 +207,9 @@ def judge_texts(docs: DataFrame, vocabulary: str, width: float = BAND_WIDTH) ->
         & (F.col("evenness") >= F.col("evenness_low"))
     )
     return (
-        measures.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
+        measures.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")) & (length_class() == F.col("band_class")), "left")
         .withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & ((F.col("n_tokens") < MIN_TOKENS) | F.coalesce(usual, F.lit(True))))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
             "n_tokens", *_MEASURES,

@@ -100,7 +100,7 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, steps:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, allowed: Column, limit: int = TRAINING_TEXTS) -> SubwordClassifier:
-    """Train on at most ``limit`` labelled texts for which ``allowed`` holds.
+    """Train on at most ``limit`` labelled texts for which ``allowed`` holds; a repeated id counts once.
 
     ``labels`` has doc_id and label (0 or 1); rows with a null label are
     ignored. With no usable label every score is one half. Only bucket shares
@@ -132,6 +132,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, allowed: Column, limit: in
         docs.select("doc_id", F.col("text").cast("string").alias("text"))
         .join(chosen, "doc_id")
         .select("doc_id", "label", "text")
+        .dropDuplicates(["doc_id"])
         .mapInArrow(counted, f"doc_id {ids}, label int, buckets array<int>, counts array<int>")
         .toArrow()
         .sort_by("doc_id")
@@ -145,19 +146,22 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, allowed: Column, limit: in
     return train(rows, np.array(wanted, np.int64))
 
 
-def score_texts(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
-    """``docs`` with a column ``score``: the probability that the text is good. Null texts count as empty."""
+def score_texts(docs: DataFrame, model: SubwordClassifier, score: str = "score") -> DataFrame:
+    """``docs`` with a column ``score``: the probability that the text is good. Null texts count as empty.
+
+    The column may have another name; an input column of that name is replaced.
+    """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in runs(batch):
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(model.scores(FlatTexts(texts)))], [*part.schema.names, "score"]
+                    [*part.columns, pa.array(model.scores(FlatTexts(texts)))], [*part.schema.names, score]
                 )
 
-    kept = docs.drop("score")
+    kept = docs.drop(score)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(scored, f"{fields}, score double")
+    return kept.mapInArrow(scored, f"{fields}, `{score}` double")
 
 
 def _fitted(spark, docs: DataFrame, data_dir: str) -> SubwordClassifier:
@@ -179,4 +183,5 @@ def quality_scores(spark, data_dir: str) -> DataFrame:
 def good_documents(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts, with their columns unchanged."""
     model = _fitted(spark, docs, data_dir)
-    return score_texts(docs, model).where(F.col("score") >= GOOD_SCORE).select(*docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # longer than any name there is
+    return score_texts(docs, model, score).where(F.col(f"`{score}`") >= GOOD_SCORE).select(*docs.columns)

@@ -25,25 +25,38 @@ BITS = 4
 CELL_PARTS = 256
 
 
-def text_order(value: Column) -> Column:
-    """A number that sorts like the first seven bytes of a text, so texts can be cut into bands."""
-    return F.conv(F.rpad(F.substring(F.hex(F.encode(value.cast("string"), "UTF-8")), 1, 14), 14, "0"), 16, 10).cast("bigint")
+def category_bands(names: DataFrame, bits: int = BITS) -> DataFrame:
+    """A band for each of the ``names`` (name): names in order, cut where their rows reach an equal share.
+
+    Whole names are compared, so those with a common beginning are told apart.
+    One task orders the distinct names.
+    """
+    counts = names.groupBy("name").agg(F.count("*").alias("rows"))
+    middle = F.sum("rows").over(Window.orderBy("name")) - F.col("rows") / 2
+    total = F.sum("rows").over(Window.partitionBy())
+    return saved(counts.select("name", F.floor(middle * 2**bits / total).cast("int").alias("band")), "category_bands")
 
 
-def with_curve_index(docs: DataFrame, dimensions: dict[str, Column], bits: int = BITS) -> DataFrame:
-    """Add ``curve_index``: the place on the curve of the cell that a row lies in.
+def with_curve_index(docs: DataFrame, categories: list[str], numbers: list[str], bits: int = BITS) -> DataFrame:
+    """Rows packed as ``doc``, with ``curve_index``: the place on the curve of the cell that a row lies in.
 
-    ``dimensions`` names numeric column expressions; each is cut at its
-    approximate quantiles into 2^bits bands. Nulls are in the lowest band.
+    Columns of text are cut into 2^bits bands by their names, and numbers at
+    their approximate quantiles. Nulls are in the lowest band. ``spread`` is a
+    hash that only equal ids with equal texts share.
     """
     cuts = [i / 2**bits for i in range(1, 2**bits)]
-    edges = docs.select(*[F.percentile_approx(v, cuts, 10000).alias(n) for n, v in dimensions.items()]).first()
+    edges = docs.select(*[F.percentile_approx(F.col(n).cast("bigint"), cuts, 10000).alias(n) for n in numbers]).first()
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("doc_id", "text").alias("spread"))
     cell = F.lit(0)
-    for name, value in dimensions.items():
-        cell = cell * 2**bits + _band(value, edges[name])
-    places = [str(curve_place(at, bits)) for at in product(range(2**bits), repeat=len(dimensions))]
+    for name in categories:
+        bands = category_bands(docs.select(F.col(name).cast("string").alias("name"))).select("name", F.col("band").alias(f"{name}_band"))
+        packed = packed.join(bands, F.col("doc")[name].cast("string") == F.col("name"), "left").drop("name")
+        cell = cell * 2**bits + F.coalesce(f"{name}_band", F.lit(0))
+    for name in numbers:
+        cell = cell * 2**bits + _band(F.col("doc")[name].cast("bigint"), edges[name])
+    places = [str(curve_place(at, bits)) for at in product(range(2**bits), repeat=len(categories) + len(numbers))]
     table = F.split(F.lit(",".join(places)), ",")
-    return docs.withColumn("curve_index", F.get(table, cell).cast("bigint"))
+    return packed.select("doc", "spread", F.get(table, cell).cast("bigint").alias("curve_index"))
 
 
 def _band(value: Column, edges: list | None) -> Column:
@@ -81,49 +94,42 @@ def curve_place(coordinates: tuple[int, ...], bits: int) -> int:
     return place
 
 
-def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int = SHARDS) -> DataFrame:
+def assign_shards(docs: DataFrame, categories: list[str], numbers: list[str], shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot``, cutting the curve into runs whose row counts differ by one at most.
 
     ``slot`` numbers a shard's rows from 0 in curve order. All rows are placed; nulls, repeated ids and empty texts are
     rows like any other. Columns named like the new ones are replaced.
     """
-    indexed = with_curve_index(docs.drop("shard", "slot", "curve_index"), dimensions)
-    cells = saved(indexed.groupBy("curve_index").agg(F.count("*").alias("_rows")), "cell_counts")
-    total = cells.agg(F.sum("_rows")).first()[0] or 1
+    indexed = with_curve_index(docs, categories, numbers)
+    cells = saved(indexed.groupBy("curve_index").agg(F.count("*").alias("rows")), "cell_counts")
+    total = cells.agg(F.sum("rows")).first()[0] or 1
     # The number of cells is fixed, and that of parts at most CELL_PARTS higher: both tables stay small.
-    parts = cells.select("curve_index", F.expr(f"(_rows * {CELL_PARTS} + {total - 1}L) div {total}L").alias("_parts"))
-    placed = (
-        indexed.join(F.broadcast(parts), "curve_index")
-        .withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.col("_parts")))
-        .select(*indexed.columns, "_part")
-    )
-    counts = saved(placed.groupBy("curve_index", "_part").agg(F.count("*").alias("_rows")), "part_counts")
-    before = F.sum("_rows").over(Window.orderBy("curve_index", "_part")) - F.col("_rows")
-    starts = counts.select("curve_index", "_part", before.alias("_start"))
-    within = F.row_number().over(Window.partitionBy("curve_index", "_part").orderBy("doc_id")) - 1
-    place = F.col("_start") + F.col("_within")
-    shard = F.expr(f"(_place * {shards}) div {total}")
+    parts = cells.select("curve_index", F.expr(f"(rows * {CELL_PARTS} + {total - 1}L) div {total}L").alias("parts"))
+    placed = indexed.join(F.broadcast(parts), "curve_index").withColumn("part", F.pmod("spread", "parts")).drop("parts")
+    counts = saved(placed.groupBy("curve_index", "part").agg(F.count("*").alias("rows")), "part_counts")
+    before = F.sum("rows").over(Window.orderBy("curve_index", "part")) - F.col("rows")
+    starts = counts.select("curve_index", "part", before.alias("start"))
+    within = F.row_number().over(Window.partitionBy("curve_index", "part").orderBy("spread")) - 1
+    shard = F.expr(f"(place * {shards}) div {total}")
     first = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name not in ("shard", "slot")]
     # Dealt by ranges of the curve, rows are numbered and written where they then lie: texts move once.
     return (
-        placed.repartitionByRange("curve_index", "_part")
-        .withColumn("_within", within)
-        .join(F.broadcast(starts), ["curve_index", "_part"])
-        .withColumn("_place", place)
+        placed.repartitionByRange("curve_index", "part")
+        .withColumn("within", within)
+        .join(F.broadcast(starts), ["curve_index", "part"])
+        .withColumn("place", F.col("start") + F.col("within"))
         .withColumn("shard", shard.cast("int"))
-        .withColumn("slot", F.col("_place") - first)
-        .select(*indexed.columns, "shard", "slot")
+        .select(*kept, "shard", (F.col("place") - first).alias("slot"))
     )
 
 
-def document_dimensions() -> dict[str, Column]:
-    """The metadata that documents are commonly filtered by: language, source and length."""
-    return {"lang": text_order(F.col("lang")), "source": text_order(F.col("source")), "n_chars": F.col("n_chars").cast("bigint")}
-
-
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
-    """Write documents as one folder per shard under ``path``, each in curve order, and return them as stored."""
-    placed = assign_shards(docs, document_dimensions(), shards)
+    """Write documents as one folder per shard under ``path``, each in curve order, and return them as stored.
+
+    The curve runs through what documents are commonly filtered by: language, source and length.
+    """
+    placed = assign_shards(docs, ["lang", "source"], ["n_chars"], shards)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 

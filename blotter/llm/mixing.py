@@ -27,18 +27,18 @@ SEED = 17
 
 
 def with_mix_keys(docs: DataFrame) -> DataFrame:
-    """Add the columns that mixing decides by: _source, _block, _order and _tokens (words).
+    """Rows packed as ``doc``, with what mixing decides by: _source, _block, _order and _tokens (words).
 
-    A null source counts as the empty one, a null text has no tokens.
+    A null source counts as the empty one, a null text has no tokens. Rows are
+    spread by id and text, so null or repeated ids don't keep texts together;
+    only rows equal in both are always taken equally often.
     """
-    spread = F.xxhash64("doc_id", F.lit(SEED))
-    return docs.withColumns(
-        {
-            "_source": F.coalesce(F.col("source").cast("string"), F.lit("")),
-            "_block": F.pmod(spread, F.lit(BLOCKS)).cast("int"),
-            "_order": F.xxhash64("doc_id", F.lit(SEED + 1)),
-            "_tokens": F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint"),
-        }
+    return docs.select(
+        F.struct(*docs.columns).alias("doc"),
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
+        F.pmod(F.xxhash64("doc_id", "text", F.lit(SEED)), F.lit(BLOCKS)).cast("int").alias("_block"),
+        F.xxhash64("doc_id", "text", F.lit(SEED + 1)).alias("_order"),
+        F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint").alias("_tokens"),
     )
 
 
@@ -127,25 +127,31 @@ def plan_mix(
     )
 
 
-def mix_documents(docs: DataFrame, **targets: float) -> DataFrame:
-    """The mixed documents with their columns, one row per copy, and ``epoch`` and ``place``.
-
-    ``epoch`` counts a document's copies from 0; sorted by epoch and ``place``,
-    the blocks of all sources are interleaved at random. See ``plan_mix`` for
-    the targets. Texts are not shuffled: the plan has one row per block.
-    """
+def _taken(docs: DataFrame, **targets: float) -> DataFrame:
+    """The packed documents, one row per copy, with the columns that mixing adds."""
     plan = plan_mix(docs, **targets)
     times = F.col("copies") + F.when(F.col("_order") < F.col("extra_below"), 1).otherwise(0)
     return (
-        with_mix_keys(docs.drop("epoch", "place"))
+        with_mix_keys(docs)
         .join(plan, ["_source", "_block"])
         .where(times > 0)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
-        .withColumn("place", F.xxhash64("_source", "_block", "epoch"))
-        .select(*[c for c in docs.columns if c not in ("epoch", "place")], "_tokens", "weight", "epoch", "place")
+        .select("doc", "_tokens", "weight", "epoch", F.xxhash64("_source", "_block", "epoch").alias("place"))
     )
 
 
+def mix_documents(docs: DataFrame, **targets: float) -> DataFrame:
+    """The mixed documents with their columns, one row per copy, and ``_tokens``, ``weight``, ``epoch`` and ``place``.
+
+    ``epoch`` counts a document's copies from 0; sorted by epoch and ``place``,
+    the blocks of all sources are interleaved at random. Input columns named
+    like the added ones are replaced. See ``plan_mix`` for the targets. Texts
+    are not shuffled: the plan has one row per block.
+    """
+    added = ["_tokens", "weight", "epoch", "place"]
+    return _taken(docs, **targets).select(*[F.col("doc")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
 def mixture(spark, data_dir: str) -> DataFrame:
     """Every document taken into the mix, once per copy, with its source's weight."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source", "text")
@@ -156,4 +162,4 @@ def mixture(spark, data_dir: str) -> DataFrame:
 
 def mixed_documents(spark, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mixed documents with their columns unchanged, one row per copy."""
-    return mix_documents(docs).select(*docs.columns)
+    return _taken(docs).select("doc.*")

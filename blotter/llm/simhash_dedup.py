@@ -30,24 +30,24 @@ HASH_SEED = 42
 PAIRWISE_LIMIT = 200
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """SimHash of each text: (doc_id, fingerprint bigint).
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, carried: str = "doc_id") -> DataFrame:
+    """SimHash of each text: the ``carried`` column and fingerprint (bigint).
 
     Words are lower-cased (A to Z); shingles are their runs of
     ``shingle_words`` joined by single spaces, repeats included. A text with
     fewer words has one shingle, and one without words (null, empty or white
-    space) the fingerprint zero. Extra columns are ignored.
+    space) the fingerprint zero. Other columns are ignored.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in runs(batch):
                 values = _simhash(FlatTexts(texts, lower=True), shingle_words)
-                yield pa.record_batch([part.column("doc_id"), pa.array(values.view(np.int64))], ["doc_id", "fingerprint"])
+                yield pa.record_batch([part.column(carried), pa.array(values.view(np.int64))], [carried, "fingerprint"])
 
-    ids = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        hashed, f"doc_id {ids}, fingerprint bigint"
+    kind = docs.schema[carried].dataType.simpleString()
+    return docs.select(carried, F.col("text").cast("string").alias("text")).mapInArrow(
+        hashed, f"{carried} {kind}, fingerprint bigint"
     )
 
 
@@ -89,15 +89,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     but never name a group, so a group of only such rows has a null id.
     """
     hashed = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    return hashed.join(_components(hashed, "doc_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _components(hashed: DataFrame, name: str) -> DataFrame:
+    """The smallest ``name`` that links lead to from each distinct fingerprint: (fingerprint, component_id)."""
+    distinct = saved(hashed.groupBy("fingerprint").agg(F.min(name).alias("first_id")), "distinct_fingerprints")
     roots = connected_components(links(distinct.select("fingerprint")))
     named = distinct.join(roots, distinct["fingerprint"] == roots["node"])
     smallest = named.groupBy("root").agg(F.min("first_id").alias("smallest"))
     linked = named.join(smallest, "root").select("fingerprint", "smallest")
-    groups = distinct.join(linked, "fingerprint", "left").select(
+    return distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest", "first_id").alias("component_id")
     )
-    return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def links(distinct: DataFrame, pairwise_limit: int = PAIRWISE_LIMIT) -> DataFrame:
@@ -158,7 +162,21 @@ def near_duplicate_report(spark, data_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, columns unchanged."""
-    groups = near_duplicates(docs)
-    repeated = saved(groups.where("doc_id <> component_id").select("doc_id"), "repeated_documents")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, columns unchanged: the one with the smallest id.
+
+    Rows without an id come last. Of rows with equal ids, those with different
+    texts are different documents, and of equal ones a single row stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.md5("text").alias("content"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), "text", key.alias("key"))
+    hashed = saved(fingerprints(keyed, carried="key"), "fingerprints")
+    firsts = saved(_components(hashed, "key").select(F.col("component_id").alias("key")).distinct(), "first_documents")
+    # Equal rows share a key; row_number lets one of them through, mostly before they are sent anywhere.
+    again = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(1)))
+    return (
+        keyed.drop("text")
+        .join(firsts, "key", "left_semi")
+        .withColumn("again", again)
+        .where("again = 1")
+        .select("doc.*")
+    )

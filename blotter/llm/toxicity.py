@@ -106,8 +106,8 @@ def learn_lexicon(labelled: DataFrame) -> np.ndarray:
     return np.sort(chosen["entry"].to_numpy().view(np.uint64))
 
 
-def toxicity_features(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
-    """Dense features of each whole text: doc_id and FEATURES. A text without words has zeros."""
+def toxicity_features(docs: DataFrame, lexicon: np.ndarray, carried: str = "doc_id") -> DataFrame:
+    """Dense features of each whole text: the ``carried`` column and FEATURES. A text without words has zeros."""
     you = FlatTexts(pa.array(list(SECOND_PERSON)))
     second_person = np.sort(you.hashes(you.starts, you.ends))
 
@@ -115,11 +115,11 @@ def toxicity_features(docs: DataFrame, lexicon: np.ndarray) -> DataFrame:
         for batch in batches:
             for part, texts in runs(batch):
                 values = _rates(FlatTexts(texts), lexicon, second_person)
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id")} | values)
+                yield pa.RecordBatch.from_pydict({carried: part.column(carried)} | values)
 
-    ids = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        measured, f"doc_id {ids}, " + ", ".join(f"{name} double" for name in FEATURES)
+    kind = docs.schema[carried].dataType.simpleString()
+    return docs.select(carried, F.col("text").cast("string").alias("text")).mapInArrow(
+        measured, f"{carried} {kind}, " + ", ".join(f"{name} double" for name in FEATURES)
     )
 
 
@@ -165,7 +165,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column, limit: i
     """(doc_id, score): calibrated probability that each whole text is toxic, one row per input row.
 
     Trained on at most ``limit`` rows of ``labels`` (doc_id, label 0 or 1) for
-    which ``allowed`` holds; null labels are ignored. If these rows hold only
+    which ``allowed`` holds; null labels are ignored, and an id that occurs more
+    often counts once. If these rows hold only
     one label, or none, every score is that label, or zero.
     """
     chosen = (
@@ -174,13 +175,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, allowed: Column, limit: i
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    labelled = saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id"), "labelled")
-    features = saved(toxicity_features(docs, learn_lexicon(labelled)), "toxicity_features")
+    labelled = saved(docs.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id").dropDuplicates(["doc_id"]), "labelled")
+    lexicon = learn_lexicon(labelled)
+    features = saved(toxicity_features(docs, lexicon), "toxicity_features")
     seen = [row["label"] for row in labelled.select("label").distinct().collect()]
     if len(seen) < 2:
         return features.select("doc_id", F.lit(float(sum(seen))).alias("score"))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features)
-    training = vectors.join(labelled.select("doc_id", "label"), "doc_id").coalesce(8)
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    vectors = assembler.transform(features)
+    training = assembler.transform(saved(toxicity_features(labelled, lexicon, "label"), "training_features")).coalesce(8)
     trees = GBTClassifier(labelCol="label", maxIter=TREES, maxDepth=TREE_DEPTH, stepSize=0.3, seed=1).fit(training)
     raw = vector_to_array("probability")[1].alias("raw")
     curve = IsotonicRegression(featuresCol="raw", labelCol="label").fit(trees.transform(training).select(raw, "label"))

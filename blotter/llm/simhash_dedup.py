@@ -29,6 +29,9 @@ HASH_SEED = 42
 # members of fuller ones are linked through two-wildcard fingerprints instead.
 PAIRWISE_LIMIT = 200
 
+# Shingles hashed in one go, which bounds the memory that a very long text takes.
+HASHED_AT_ONCE = 1 << 15
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, carried: str = "doc_id") -> DataFrame:
     """SimHash of each text: the ``carried`` column and fingerprint (bigint).
@@ -58,24 +61,24 @@ def _simhash(flat: FlatTexts, shingle_words: int) -> np.ndarray:
     lengths = flat.ends - flat.starts
     ends = np.cumsum(lengths + 1) - 1
     starts = ends - lengths
-    joined = np.full(int(lengths.sum()) + len(lengths), ord(" "), np.uint8)
-    joined[np.arange(int(lengths.sum())) + np.repeat(np.arange(len(lengths)), lengths)] = flat.data[flat.inside]
-    joined = joined.tobytes()
+    joined = np.insert(flat.data[flat.inside], np.cumsum(lengths), ord(" ")).tobytes()
 
     offsets = np.concatenate([[0], np.cumsum(counts)])
-    first = np.repeat(flat.words[:-1] - offsets[:-1], counts) + np.arange(offsets[-1])
-    last = np.minimum(first + shingle_words, np.repeat(flat.words[1:], counts)) - 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter(
-        (digest(joined[a:b], HASH_SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())),
-        np.uint64,
-        len(first),
-    )
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     totals = np.zeros((len(flat), 64), np.int64)
-    some = counts > 0
-    if some.any():
-        totals[some] = np.add.reduceat(bits, offsets[:-1][some], axis=0, dtype=np.int64)
+    for begin in range(0, int(offsets[-1]), HASHED_AT_ONCE):
+        shingles = np.arange(begin, min(begin + HASHED_AT_ONCE, int(offsets[-1])))
+        text = np.searchsorted(offsets, shingles, "right") - 1
+        first = flat.words[text] + shingles - offsets[text]
+        last = np.minimum(first + shingle_words, flat.words[text + 1]) - 1
+        hashes = np.fromiter(
+            (digest(joined[a:b], HASH_SEED) for a, b in zip(starts[first].tolist(), ends[last].tolist())),
+            np.uint64,
+            len(first),
+        )
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        texts, at = np.unique(text, return_index=True)
+        totals[texts] += np.add.reduceat(bits, at, axis=0, dtype=np.int64)
     return np.packbits(2 * totals > counts[:, None], axis=1, bitorder="little").view(np.uint64).ravel()
 
 

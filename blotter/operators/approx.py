@@ -1,14 +1,14 @@
 """Approximate statistics with bounded error, for very large inputs.
 
 Quantiles use Spark's ``percentile_approx`` (a mergeable Greenwald-Khanna
-summary per group, combined map-side), distinct counts use HyperLogLog++
-(``approx_count_distinct``). Both keep a fixed-size sketch per group, so a
+summary per group, combined map-side), distinct counts use HyperLogLog
+sketches (``hll_sketch_agg``). Both keep a fixed-size sketch per group, so a
 group of any size costs the same memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.timestamps import seconds_between
@@ -16,8 +16,8 @@ from blotter.operators.statistics import attach_total, delay_seconds
 
 # Relative rank error 1 / QUANTILE_ACCURACY, well within the 1% allowed.
 QUANTILE_ACCURACY = 1000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch, as a power of two: a relative standard deviation of about 1%.
+SKETCH_SIZE = 14
 
 
 def dispatch_delay_percentiles(clean: DataFrame) -> DataFrame:
@@ -33,12 +33,18 @@ def dispatch_delay_percentiles(clean: DataFrame) -> DataFrame:
     )
 
 
+def _distinct(column: str) -> Column:
+    """About how many different texts a column has. The sketch lists the first few in full, so small numbers are exact."""
+    text = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(text, SKETCH_SIZE))
+
+
 def distinct_by_city(clean: DataFrame) -> DataFrame:
     """Approximate distinct offence names and block addresses per city."""
     return clean.groupBy("city").agg(
         F.count(F.lit(1)).alias("incidents"),
-        F.approx_count_distinct("crime_name1", DISTINCT_RSD).alias("distinct_offences"),
-        F.approx_count_distinct("block_address", DISTINCT_RSD).alias("distinct_blocks"),
+        _distinct("crime_name1").alias("distinct_offences"),
+        _distinct("block_address").alias("distinct_blocks"),
     )
 
 
@@ -52,11 +58,12 @@ def median_duration(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("incidents"),
         F.percentile_approx("_minutes", 0.5, QUANTILE_ACCURACY).alias("median_minutes"),
     )
-    joined = valid.join(medians, F.col("crime_name1").eqNullSafe(F.col("_name")), "inner")
+    durations = valid.groupBy("crime_name1", "_minutes").agg(F.count(F.lit(1)).alias("_n"))
+    joined = durations.join(medians, F.col("crime_name1").eqNullSafe(F.col("_name")), "inner")
     return joined.groupBy("crime_name1").agg(
         F.first("incidents").alias("incidents"),
         F.first("median_minutes").alias("median_minutes"),
-        F.count_if(F.col("_minutes") > F.col("median_minutes")).alias("longer"),
+        F.sum(F.when(F.col("_minutes") > F.col("median_minutes"), F.col("_n")).otherwise(0)).alias("longer"),
     )
 
 

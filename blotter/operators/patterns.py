@@ -14,14 +14,14 @@ EARTH_RADIUS_METRES = 6_371_000.0
 BASELINE_WEEKS = 52
 
 
-def _metres_between(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+def metres_between(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance by the haversine formula."""
     north, east = F.radians(F.col(lat2) - F.col(lat1)) / 2, F.radians(F.col(lon2) - F.col(lon1)) / 2
     chord = F.pow(F.sin(north), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(east), 2)
     return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _position() -> list[Column]:
+def position() -> list[Column]:
     """A place on the sphere in metres along three axes, which knows no poles and no date line."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return [EARTH_RADIUS_METRES * part for part in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
@@ -51,7 +51,7 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
         .groupBy("offence_code", "latitude", "longitude", epoch_seconds("start_date_time").alias("start"))
         .agg(F.count(F.lit(1)).alias("n"))
         .withColumn("period", F.floor(F.col("start") / span))
-        .withColumn("cube", F.array(*[F.floor(axis / small) for axis in _position()]))
+        .withColumn("cube", F.array(*[F.floor(axis / small) for axis in position()]))
     )
     place = ["offence_code", "cube"]
     before = Window.partitionBy(*place).orderBy("period")
@@ -65,7 +65,7 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
     judged = points.join(periods, [*place, "period"]).withColumn("follows", follows)
 
     key = ["offence_code", "latitude", "longitude", "start"]
-    around = [F.array_distinct(F.array(F.floor((axis - reach) / large), F.floor((axis + reach) / large))) for axis in _position()]
+    around = [F.array_distinct(F.array(F.floor((axis - reach) / large), F.floor((axis + reach) / large))) for axis in position()]
     open_points = judged.where(~F.col("follows")).select(
         *key, "n",
         F.explode(F.array(F.col("period") - 1, F.col("period"))).alias("near_period"),
@@ -76,7 +76,7 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
     others = points.select(
         F.col("offence_code").alias("_code"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"),
         F.col("start").alias("_start"), F.col("period").alias("_period"),
-        *[F.floor(axis / large).alias(f"_axis{i}") for i, axis in enumerate(_position())],
+        *[F.floor(axis / large).alias(f"_axis{i}") for i, axis in enumerate(position())],
     )
     same_cell = (F.col("offence_code") == F.col("_code")) & (F.col("near_period") == F.col("_period"))
     for i in range(3):
@@ -84,7 +84,7 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
     near = (
         (F.col("_start") < F.col("start"))
         & (F.col("_start") >= F.col("start") - span)
-        & (_metres_between("latitude", "longitude", "_lat", "_lon") <= metres)
+        & (metres_between("latitude", "longitude", "_lat", "_lon") <= metres)
     )
     found = open_points.join(others, same_cell & near, "left_semi").select(*key, "n").distinct()
     repeats = judged.select("offence_code", "n", F.when(F.col("follows"), F.col("n")).otherwise(0).alias("near")).unionByName(

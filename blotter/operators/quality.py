@@ -110,11 +110,6 @@ def quarantined(validated: DataFrame) -> DataFrame:
     return validated.where(F.size("reasons") > 0).select(*ORDER, "incident_id", "reasons")
 
 
-def passed(validated: DataFrame) -> DataFrame:
-    """Records passing every check, without the reasons column."""
-    return validated.where(F.size("reasons") == 0).drop("reasons")
-
-
 def duplicate_incident_report(tokenised: DataFrame) -> DataFrame:
     """Incident ids with more than one raw record: copies, distinct versions and the kept record."""
     typed = cleaning.cast_id(tokenised)
@@ -253,3 +248,29 @@ def data_profile(table: DataFrame, meanings: DataFrame) -> DataFrame:
         F.col("distinct_count").cast("bigint"),
         F.col("rows").cast("bigint"),
     )
+
+
+def restore_missing_ids(tokenised: DataFrame) -> DataFrame:
+    """For each record without an id, the incident whose records say the same in every other column.
+
+    ``matching_ids`` counts the incidents with such a record; ``restored_id`` is
+    the incident if there is exactly one. Missing values equal each other.
+    Contents are compared by their SHA-256 digest, so that the many records
+    with an id need not be moved in full.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*COMPARED_COLUMNS)), 256)).alias("digest")
+    records = cleaning.cast_id(tokenised).select(*ORDER, cleaning.ID, digest)
+    missing = records.where(F.col(cleaning.ID).isNull()).select(*ORDER, "digest")
+    matches = (
+        records.where(F.col(cleaning.ID).isNotNull())
+        .join(missing.select("digest").distinct(), "digest", "left_semi")
+        .select("digest", cleaning.ID)
+        .distinct()
+        .groupBy("digest")
+        .agg(F.count("*").alias("matching"), F.min(cleaning.ID).alias("id"))
+    )
+    return missing.join(matches, "digest", "left").select(
+        *ORDER,
+        F.coalesce("matching", F.lit(0)).cast("bigint").alias("matching_ids"),
+        F.when(F.col("matching") == 1, F.col("id")).alias("restored_id"),
+    )

@@ -559,12 +559,13 @@ def victims_by_category_year(clean: DataFrame) -> DataFrame:
 def severity_rollup(clean: DataFrame) -> DataFrame:
     """Incidents by district, city and severity with subtotals and a grand total."""
     keys = ["police_district_name", "city", SEVERITY]
-    rolled = with_severity(clean).rollup(*keys).agg(
-        F.count(F.lit(1)).alias("incidents"), F.grouping_id(*keys).alias("_gid")
-    )
+    # A rollup copies each row once per level, so it gets counts rather than incidents.
+    counts = with_severity(clean).groupBy(*keys).agg(F.count(F.lit(1)).alias("incidents"))
+    rolled = counts.rollup(*keys).agg(F.sum("incidents").alias("incidents"), F.grouping_id(*keys).alias("_gid"))
     # grouping_id sets one bit per key left out, so the level is 3 minus the set bits.
     level = F.lit(3) - F.bit_count(F.col("_gid"))
-    return rolled.select(*keys, level.cast("int").alias("level"), "incidents")
+    # Unlike any other aggregation, that of no rows still has a grand total.
+    return rolled.select(*keys, level.cast("int").alias("level"), F.coalesce("incidents", F.lit(0)).alias("incidents"))
 
 
 # ASCII white space, as it separates words in typed offence names.

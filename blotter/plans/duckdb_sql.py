@@ -859,3 +859,40 @@ SELECT * FROM clean
 WHERE incident_id IN ((SELECT min(incident_id) FROM clean), (SELECT max(incident_id) FROM clean))
 """
 )
+
+_CONTENT = ", ".join(RECORD_COLUMNS[1:])
+
+RESTORED_IDS = f"""
+WITH tok AS ({TOKENISED_REPORTS}),
+held AS (SELECT {_CONTENT}, count(DISTINCT CAST(incident_id AS BIGINT)) AS n, min(CAST(incident_id AS BIGINT)) AS id
+         FROM tok WHERE incident_id IS NOT NULL GROUP BY {_CONTENT})
+SELECT source_file, source_line, coalesce(n, 0) AS matching_ids, CASE WHEN n = 1 THEN id END AS restored_id
+FROM tok LEFT JOIN held ON {" AND ".join(f"tok.{c} IS NOT DISTINCT FROM held.{c}" for c in RECORD_COLUMNS[1:])}
+WHERE incident_id IS NULL
+"""
+
+SMALLEST_DELIVERY_WITHDRAWN = with_clean(
+    f"""
+SELECT incident_id, CASE WHEN other IS NULL THEN 'removed' ELSE 'replaced' END AS outcome, other AS replaced_by
+FROM (SELECT incident_id, arg_min(batch_id, row({UPDATE_ORDER})) AS first_batch,
+             arg_min(batch_id, row({UPDATE_ORDER})) FILTER (WHERE batch_id <> (SELECT min(batch_id) FROM incident_updates)) AS other
+      FROM urows GROUP BY incident_id) u
+WHERE first_batch = (SELECT min(batch_id) FROM incident_updates)
+  AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.incident_id IS NOT DISTINCT FROM u.incident_id)
+""",
+    UPDATE_ROWS_CTE,
+)
+
+WEEKLY_FORECAST = with_clean(
+    """
+SELECT police_district_name, week, (SELECT count(*) FROM w WHERE w.week = f.week
+         AND w.police_district_name IS NOT DISTINCT FROM h.police_district_name) AS incidents, recent / weeks AS forecast
+FROM (SELECT police_district_name, count(*) FILTER (WHERE week >= first_week - 364) AS recent,
+             (SELECT least(52, (any_value(first_week) - min(week)) / 7) FROM w, bounds) AS weeks
+      FROM w, bounds WHERE week < first_week GROUP BY police_district_name) h,
+     (SELECT CAST(unnest(generate_series(first_week, first_week + 84, INTERVAL 7 DAYS)) AS DATE) AS week FROM bounds) f
+""",
+    "w AS (SELECT police_district_name, CAST(date_trunc('week', start_date_time) AS DATE) AS week "
+    "FROM clean WHERE start_date_time IS NOT NULL)",
+    "bounds AS (SELECT max(week) - 91 AS first_week FROM w)",
+)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import patterns, places, workload
+from blotter.operators import clusters, forecast, patterns, places, workload
 from blotter.plans.common import clean_reports
 from blotter.sources.tables import read_table
 
@@ -42,3 +44,22 @@ def offences_found_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most incidents each police district had open at once, to plan how many units it needs."""
     return workload.peak_open_incidents(clean_reports(spark, data_dir))
+
+
+def severe_incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected areas where severe incidents lie within 1,000 metres of each other, whatever their shape."""
+    return clusters.severe_incident_clusters(clean_reports(spark, data_dir))
+
+
+def forecast_weekly_incidents(
+    spark: SparkSession, data_dir: str, first_week: date | None = None, weeks: int = 13
+) -> DataFrame:
+    """Incidents to expect per police district and week, so that shifts can be planned.
+
+    By default the last ``weeks`` full weeks are forecast, so that the result shows how far off forecasts are.
+    """
+    clean = clean_reports(spark, data_dir)
+    if first_week is None:
+        latest = forecast.latest_week(clean) or date(1970, 1, 5)
+        first_week = latest - timedelta(weeks=weeks)
+    return forecast.forecast_weekly_incidents(clean, first_week, weeks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import quality
 from blotter.plans.common import raw_reports, tokenised_reports
@@ -16,15 +17,16 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write failing raw records with their reasons to a quarantine table and valid ones onward.
+    """Store the raw records in two partitions: those failing a check, with their reasons, and valid ones for loading.
 
-    Returns the quarantine table as written.
+    Returns the failing records as stored.
     """
     validated = quality.validate_records(tokenised_reports(spark, data_dir), read_table(spark, data_dir, "offence_codes"))
     base = run_dir(spark, "validation")
-    quality.quarantined(validated).write.mode("overwrite").parquet(f"{base}/quarantine")
-    quality.passed(validated).write.mode("overwrite").parquet(f"{base}/valid")
-    return spark.read.parquet(f"{base}/quarantine")
+    # One pass over the records fills both folders, valid=true and valid=false.
+    marked = validated.withColumn("valid", F.size("reasons") == 0)
+    marked.write.partitionBy("valid").parquet(base)
+    return quality.quarantined(spark.read.schema(marked.schema).parquet(base).where("NOT valid"))
 
 
 def duplicate_incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,8 @@ def coordinate_quality_by_district(spark: SparkSession, data_dir: str) -> DataFr
 def file_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, records read, kept, dropped and lacking an id."""
     return quality.file_load_summary(tokenised_reports(spark, data_dir))
+
+
+def restore_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incident that each raw record without an id belongs to, as far as its contents tell."""
+    return quality.restore_missing_ids(tokenised_reports(spark, data_dir))

@@ -1,10 +1,10 @@
-"""Spark session settings and the shared working folder of a job."""
+"""Spark session settings, the shared working folder of a job and intermediate tables in it."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and
 # skew-join splitting) and ANSI mode. Time values are zone-free
@@ -66,3 +66,14 @@ def table_dir(spark: SparkSession, name: str) -> str:
 def run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    The copy survives lost executors, ends the lineage, and has a known size,
+    from which Spark decides whether a later join may broadcast it.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

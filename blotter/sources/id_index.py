@@ -70,11 +70,25 @@ class IdIndex:
         The index keeps the number of buckets it was created with. Once it has
         grown many times over, a new one has more and smaller parts again.
         """
-        bitmaps = [F.bitmap_construct_agg(_bit(i)).alias(f"filter{i}") for i in range(FILTERS)]
+        self._write(self._placed(ids).withColumn("stays", F.lit(True)), batch)
+
+    def remove(self, ids: DataFrame, batch: int) -> None:
+        """Take ``ids`` out of a batch; only the parts that they fall in are written again."""
+        gone = self._placed(ids).select(F.col("part").alias("_part"), F.col(ID).alias("_gone"), F.lit(False).alias("stays"))
+        parts = [row[0] for row in gone.select("_part").distinct().collect()]
+        stored = self._rows(ids.sparkSession).where((F.col("batch") == batch) & F.col("part").isin(parts))
+        stored = stored.select("part", "bucket", F.inline_outer("ids"))
+        same = (F.col("part") == F.col("_part")) & F.col(ID).eqNullSafe(F.col("_gone"))
+        left = stored.join(gone, same, "left").select("part", "bucket", ID, F.coalesce("stays", F.lit(True)).alias("stays"))
+        # The files read are replaced, so the rows are set down first.
+        self._write(left.checkpoint(eager=True), batch)
+
+    def _write(self, placed: DataFrame, batch: int) -> None:
+        """Replace the parts of a batch that ``placed`` has rows for. A bucket none of whose ids stay is kept, empty."""
+        bitmaps = [F.bitmap_construct_agg(F.when(F.col("stays"), _bit(i))).alias(f"filter{i}") for i in range(FILTERS)]
         (
-            self._placed(ids)
-            .groupBy("part", "bucket")
-            .agg(F.collect_list(F.struct(ID)).alias("ids"), *bitmaps)
+            placed.groupBy("part", "bucket")
+            .agg(F.collect_list(F.when(F.col("stays"), F.struct(ID))).alias("ids"), *bitmaps)
             .withColumns({"buckets": F.lit(self.buckets).cast("bigint"), "batch": F.lit(batch).cast("bigint")})
             .repartition("part")
             .sortWithinPartitions("part", "bucket")

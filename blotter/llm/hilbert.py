@@ -14,8 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.saved import saved
-from blotter.session import run_dir
+from blotter.session import run_dir, saved
 
 SHARDS = 16
 BITS = 4

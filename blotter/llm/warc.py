@@ -24,8 +24,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.saved import saved
-from blotter.session import run_dir
+from blotter.session import run_dir, saved
 
 # Smaller payloads are stored again rather than referred to.
 SMALLEST_SHARED_PAYLOAD = 100

@@ -4,6 +4,10 @@ Ids are hashed into buckets of about IDS_PER_BUCKET, one row each, and buckets
 into parts, one folder each. Beside its ids a bucket has a Bloom filter of
 four bitmaps. Ids of a delivery are first held against the filters, a fifth of
 the size of the ids; only parts with a possible match are then read in full.
+
+Packed in files, ids and bitmaps look far smaller than they are in memory. Joins
+with them are therefore sort-merge joins by hint, as Spark might otherwise
+broadcast the whole index.
 """
 
 from __future__ import annotations
@@ -108,7 +112,8 @@ class IdIndex:
         may_hold = F.lit(True)
         for i in range(FILTERS):
             may_hold &= _is_set(F.col(f"filter{i}"), F.col(f"bit{i}"))
-        found = self._rows(wanted.sparkSession, before).drop("ids").join(asked, ["part", "bucket"]).where(may_hold)
+        filters = self._rows(wanted.sparkSession, before).drop("ids").hint("merge")
+        found = filters.join(asked, ["part", "bucket"]).where(may_hold)
         return dict(found.groupBy("batch").agg(F.collect_set("part")).collect())
 
     def held(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
@@ -116,5 +121,5 @@ class IdIndex:
         folder = F.lit(False)
         for batch, parts in self.parts_with(wanted, before).items():
             folder |= (F.col("batch") == batch) & F.col("part").isin(parts)
-        stored = self._rows(wanted.sparkSession).where(folder).select(F.inline("ids").alias("_stored"))
+        stored = self._rows(wanted.sparkSession).where(folder).select(F.inline("ids").alias("_stored")).hint("merge")
         return wanted.select(ID).distinct().join(stored, F.col(ID).eqNullSafe(F.col("_stored")), "left_semi")

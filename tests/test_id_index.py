@@ -68,3 +68,12 @@ def test_deliveries_by_index_equal_those_without(spark, odd, small_parts):
     with pytest.raises(ValueError):
         updates.apply_deliveries(path, late, schema, index)
     assert set(cleaning.CLEAN_COLUMNS) < set(found.columns)
+
+
+def test_the_index_is_never_broadcast(spark):
+    """Its ids look small in packed files, but all of them would fill the driver's memory."""
+    index = IdIndex.create(spark.range(50_000).selectExpr("id AS incident_id"), run_dir(spark, "ids"))
+    found = index.held(_ids(spark, 4, -1))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert _held(found) == [4]

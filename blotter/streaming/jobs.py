@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,25 +17,32 @@ from blotter.sources.id_index import IdIndex
 
 ID = cleaning.ID
 LATE_LIMIT_SECONDS = 7 * 86400
+#: A backlog is taken in by so many announcements at a time, as a micro-batch costs seconds however small it is.
+ANNOUNCEMENTS_PER_BATCH = 100
 
 
-def delivery_stream(spark: SparkSession, announcements: str, deliveries_per_batch: int = 1) -> DataFrame:
-    """Announced deliveries as a stream, ``deliveries_per_batch`` per micro-batch, oldest first.
+def delivery_stream(
+    spark: SparkSession, announcements: str, announcements_per_batch: int = ANNOUNCEMENTS_PER_BATCH
+) -> DataFrame:
+    """Announced deliveries as a stream, oldest first.
 
     A delivery may have any number of files. Once all are there, its folder is
     announced by a text file that holds the folder's path, so a micro-batch
-    never sees half of a delivery.
+    never sees half of a delivery. What waits is taken in together, up to
+    ``announcements_per_batch``. The jobs put the rows of a micro-batch in order of
+    arrival themselves, so results don't depend on where it ends.
     """
     return (
-        spark.readStream.option("maxFilesPerTrigger", deliveries_per_batch)
+        spark.readStream.option("maxFilesPerTrigger", announcements_per_batch)
         .option("latestFirst", False)
         .text(announcements)
     )
 
 
-def announce_delivery(spark: SparkSession, folder: str, announcement: str) -> None:
-    """Tell the streams that the delivery in ``folder`` is complete."""
-    spark.createDataFrame([(folder,)], "value string").coalesce(1).write.text(announcement)
+def announce_delivery(spark: SparkSession, folder: str | Sequence[str], announcement: str) -> None:
+    """Tell the streams that the delivery in ``folder``, or each in a list of folders, is complete."""
+    folders = [folder] if isinstance(folder, str) else folder
+    spark.createDataFrame([(path,) for path in folders], "value string").coalesce(1).write.text(announcement)
 
 
 def _start(

@@ -10,8 +10,11 @@ its id, which adaptive execution splits when one id is very frequent).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from blotter.functions.numbers import is_number, to_number
 from blotter.functions.text import NA_TOKENS
@@ -212,32 +215,23 @@ def file_load_summary(tokenised: DataFrame) -> DataFrame:
 def data_profile(table: DataFrame, meanings: DataFrame) -> DataFrame:
     """Per column of ``table``: position, type, meaning, null and exact distinct counts, rows.
 
-    All counts come from one aggregation over the table; ``meanings`` holds
-    (column_name, meaning) rows.
+    Each column is read and grouped by itself, so no row is copied per column
+    and a task holds only values of one; ``meanings`` holds (column_name,
+    meaning) rows.
     """
-    fields = table.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(F.col(f"`{f.name}`").isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{f.name}`")).alias(f"d{i}"))
-    counts = table.agg(*aggs)
-    per_column = counts.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.lit(i + 1).alias("position"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col(f"n{i}").alias("null_count"),
-                        F.col(f"d{i}").alias("distinct_count"),
-                    )
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ).alias("c"),
-        F.col("_rows").alias("rows"),
-    ).select("c.*", "rows")
+
+    def profile(position: int, field: StructField) -> DataFrame:
+        values = table.select(F.col(f"`{field.name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        )
+
+    per_column = reduce(DataFrame.unionByName, [profile(i, f) for i, f in enumerate(table.schema.fields, start=1)])
     notes = meanings.groupBy(F.col("column_name").alias("_name")).agg(F.min("meaning").alias("meaning"))
     return per_column.join(notes, F.col("column_name") == F.col("_name"), "left").select(
         "column_name",

@@ -107,3 +107,8 @@ def test_month_filter_reads_only_named_partitions(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\n]*start_month", planned(picked))
     assert table.where(month_filter("start_month", [])).count() == 0
     assert sorted(r.incident_id for r in table.where(month_filter("start_month", [None])).collect()) == [4]
+
+
+def test_column_profile_copies_no_rows_per_column(spark, sf0001):
+    plan = planned(warehouse.data_dictionary(spark, sf0001))
+    assert "HashAggregate" in plan and "Expand" not in plan

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.timestamps import epoch_seconds
 from blotter.operators.statistics import SECONDS_PER_DAY, attach_total
+from blotter.session import saved
 
 EARTH_RADIUS_METRES = 6_371_000.0
 BASELINE_WEEKS = 52
@@ -41,8 +42,12 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
     span = days * SECONDS_PER_DAY
     reach = 2 * EARTH_RADIUS_METRES * sin(min(metres / EARTH_RADIUS_METRES, pi) / 2)
     small, large = reach * 0.577, reach * 2.001
-    points = (
-        clean.where(
+    # Each step below is read several times, so it is written once. The hints keep Spark
+    # from broadcasting tables that look small in packed files.
+    key = ["offence_code", "latitude", "longitude", "start"]
+    placed = saved(clean.select("offence_code", "latitude", "longitude", "start_date_time"), "placed-offences")
+    counted = (
+        placed.where(
             F.col("offence_code").isNotNull()
             & F.col("start_date_time").isNotNull()
             & F.col("latitude").between(-90, 90)
@@ -50,6 +55,9 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
         )
         .groupBy("offence_code", "latitude", "longitude", epoch_seconds("start_date_time").alias("start"))
         .agg(F.count(F.lit(1)).alias("n"))
+    )
+    points = (
+        saved(counted, "offence-points")
         .withColumn("period", F.floor(F.col("start") / span))
         .withColumn("cube", F.array(*[F.floor(axis / small) for axis in position()]))
     )
@@ -62,9 +70,9 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
         .drop("latest")
     )
     follows = (F.col("start") > F.col("earliest")) | F.coalesce(F.col("latest_before") >= F.col("start") - span, F.lit(False))
-    judged = points.join(periods, [*place, "period"]).withColumn("follows", follows)
+    judged = points.join(periods.hint("merge"), [*place, "period"]).select(*key, "n", "period", follows.alias("follows"))
+    judged = saved(judged, "judged-offences")
 
-    key = ["offence_code", "latitude", "longitude", "start"]
     around = [F.array_distinct(F.array(F.floor((axis - reach) / large), F.floor((axis + reach) / large))) for axis in position()]
     open_points = judged.where(~F.col("follows")).select(
         *key, "n",
@@ -86,7 +94,7 @@ def near_repeat_offences(clean: DataFrame, metres: float = 400, days: int = 28)
         & (F.col("_start") >= F.col("start") - span)
         & (metres_between("latitude", "longitude", "_lat", "_lon") <= metres)
     )
-    found = open_points.join(others, same_cell & near, "left_semi").select(*key, "n").distinct()
+    found = open_points.join(others.hint("merge"), same_cell & near, "left_semi").select(*key, "n").distinct()
     repeats = judged.select("offence_code", "n", F.when(F.col("follows"), F.col("n")).otherwise(0).alias("near")).unionByName(
         found.select("offence_code", F.lit(0).alias("n"), F.col("n").alias("near"))
     )

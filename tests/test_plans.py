@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from blotter.plans import records, runs, statistics, warehouse
+from blotter.plans import patterns, records, runs, statistics, warehouse
 
 
 def executed(df) -> str:
@@ -112,3 +112,9 @@ def test_month_filter_reads_only_named_partitions(spark, tmp_path):
 def test_column_profile_copies_no_rows_per_column(spark, sf0001):
     plan = planned(warehouse.data_dictionary(spark, sf0001))
     assert "HashAggregate" in plan and "Expand" not in plan
+
+
+def test_near_repeats_clean_once_and_broadcast_nothing(spark, sf0001):
+    plan = planned(patterns.near_repeat_offences(spark, sf0001))
+    assert "SortMergeJoin" in plan
+    assert "incident_id" not in plan and "BroadcastHashJoin" not in plan

@@ -146,8 +146,9 @@ def exact_median_of_counts(
             "_n": F.sum("_bcnt").over(Window.partitionBy("_key")),
         }
     )
+    # A sort-merge join by hint: packed, the counts look small enough to be broadcast through the driver.
     joined = counts.join(
-        offsets, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b")), "inner"
+        offsets.hint("merge"), F.col(key).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_b")), "inner"
     )
     within = Window.partitionBy(key, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = joined.withColumn("_cum", F.col("_before") + F.sum("_cnt").over(within))
@@ -177,7 +178,7 @@ def median_durations(per_value: DataFrame) -> DataFrame:
     medians = exact_median_of_counts(per_value, "crime_name1", "duration_seconds", "cnt").withColumnRenamed(
         "crime_name1", "_name"
     )
-    joined = per_value.join(medians, F.col("crime_name1").eqNullSafe(F.col("_name")), "inner")
+    joined = per_value.join(medians.hint("merge"), F.col("crime_name1").eqNullSafe(F.col("_name")), "inner")
     return joined.groupBy("crime_name1").agg(
         F.first("n").alias("incidents"),
         (F.first("median") / 60.0).alias("median_minutes"),

@@ -118,3 +118,9 @@ def test_near_repeats_clean_once_and_broadcast_nothing(spark, sf0001):
     plan = planned(patterns.near_repeat_offences(spark, sf0001))
     assert "SortMergeJoin" in plan
     assert "incident_id" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_durations_are_never_broadcast(spark, sf001):
+    df = statistics.offence_duration(spark, sf001)
+    df.collect()
+    assert "SortMergeJoin" in planned(df) and "BroadcastHashJoin" not in planned(df)

@@ -83,7 +83,7 @@ class IdIndex:
         stored = self._rows(ids.sparkSession).where((F.col("batch") == batch) & F.col("part").isin(parts))
         stored = stored.select("part", "bucket", F.inline_outer("ids"))
         same = (F.col("part") == F.col("_part")) & F.col(ID).eqNullSafe(F.col("_gone"))
-        left = stored.join(gone, same, "left").select("part", "bucket", ID, F.coalesce("stays", F.lit(True)).alias("stays"))
+        left = stored.join(gone.hint("merge"), same, "left").select("part", "bucket", ID, F.coalesce("stays", F.lit(True)).alias("stays"))
         # The files read are replaced, so the rows are set down first.
         self._write(left.checkpoint(eager=True), batch)
 

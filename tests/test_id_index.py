@@ -77,3 +77,14 @@ def test_the_index_is_never_broadcast(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     assert _held(found) == [4]
+
+
+def test_new_incidents_are_found_without_a_broadcast(spark):
+    index = IdIndex.create(_ids(spark, 3, 4), run_dir(spark, "ids"))
+    rows = spark.range(6).selectExpr(
+        "id AS incident_id", "TIMESTAMP_NTZ '2025-01-01 09:00:00' AS received_at", "1 AS batch_id", "id AS batch_line"
+    )
+    found = updates.unindexed_incidents(index, rows)
+    assert _held(found.select("incident_id")) == [0, 1, 2, 5]
+    found.collect()
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
